@@ -62,13 +62,22 @@ WEEKLY_VIDEO_REPORTS = (
 
 
 def distinct_headers(header: Column) -> Column:
-    """A header text already seen earlier in the row gets ``.1``, ``.2`` in order."""
+    """A header text already seen earlier in the row gets ``.1``, ``.2`` in order.
 
-    def name(x, i):
-        seen = F.size(F.filter(F.slice(header, 1, i), lambda y: y == x))
-        return F.when(x.isNull(), x).when(seen > 0, F.concat(x, F.lit("."), seen.cast("string"))).otherwise(x)
+    Written as a fold over the row (the lambdas only see their own variables), so
+    it stays valid when the same scan feeds both sides of a join."""
+    empty = F.array().cast("array<string>")
+    start = F.struct(empty.alias("seen"), empty.alias("out"))
 
-    return F.transform(header, name)
+    def step(acc, x):
+        seen = F.size(F.filter(acc["seen"], lambda y: y == x))
+        name = F.when(x.isNull(), x).when(seen > 0, F.concat(x, F.lit("."), seen.cast("string"))).otherwise(x)
+        return F.struct(
+            F.concat(acc["seen"], F.array(x)).alias("seen"),
+            F.concat(acc["out"], F.array(name)).alias("out"),
+        )
+
+    return F.aggregate(header, start, step, lambda acc: acc["out"])
 
 
 def _rows(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
@@ -94,20 +103,28 @@ def data_rows(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
     return rows
 
 
-def records(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
+def records(sheet_rows: DataFrame, layout: Layout, with_banner: bool = False) -> DataFrame:
     """Data rows of every file matching the layout with ``_cells`` as
     ``map<header, text>`` plus ``_file``, ``_row``, ``_sheet``, ``Shop_ID`` and
-    ``_period`` (from the file name; NULL for files without a month)."""
-    head = headers(sheet_rows, layout)
+    ``_period`` (from the file name; NULL for files without a month).
+
+    With ``with_banner`` the first cell of row 0 rides along as ``_banner``: it is
+    gathered in the same per-file aggregate as the header, so weekly reports need
+    no second join for their recorded date."""
+    rows = _rows(sheet_rows, layout)
+    if with_banner:
+        wanted = rows.where(F.col("row_no").isin(0, layout.header_row))
+        head = wanted.groupBy("source_file", "sheet").agg(
+            F.max(F.when(F.col("row_no") == layout.header_row, distinct_headers(F.col("cells")))).alias("_header"),
+            F.max(F.when(F.col("row_no") == 0, F.try_element_at(F.col("cells"), F.lit(1)))).alias("_banner"),
+        ).where(F.col("_header").isNotNull())
+    else:
+        head = headers(sheet_rows, layout)
     data = data_rows(sheet_rows, layout)
     rec = data.join(head, ["source_file", "sheet"], "inner")
-    entries = F.filter(
-        F.transform(
-            F.col("_header"),
-            lambda h, i: F.struct(h.alias("k"), F.try_element_at(F.col("cells"), (i + 1).cast("int")).alias("v")),
-        ),
-        lambda e: e["k"].isNotNull(),
-    )
+    pairs = F.arrays_zip(F.col("_header").alias("k"), F.col("cells").alias("v"))
+    entries = F.filter(pairs, lambda e: e["k"].isNotNull())
+    extra = [banner_end_date(F.col("_banner")).alias("Recorded_Date")] if with_banner else []
     return rec.select(
         F.col("source_file").alias("_file"),
         F.col("row_no").alias("_row"),
@@ -115,9 +132,31 @@ def records(sheet_rows: DataFrame, layout: Layout) -> DataFrame:
         C.file_shop(F.col("source_file"), layout.prefix).alias("Shop_ID"),
         C.file_period(F.col("source_file")).alias("_period"),
         F.map_from_entries(entries).alias("_cells"),
+        *extra,
     )
 
 
+def banner_end_date(banner: Column) -> Column:
+    """The ``yyyy-MM-dd`` after `` ~ `` in a banner such as ``Data period: A ~ B``,
+    surrounding whitespace and newlines ignored; NULL if absent or invalid."""
+    tail = F.regexp_extract(banner, r"(?s) ~ (.*)$", 1)
+    tail = F.regexp_replace(tail, r"^\s+|\s+$", "")
+    return F.when(tail.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(tail, "yyyy-MM-dd"))
+
+
+def normalized_cells(fn_sql: str) -> Column:
+    """``_cells`` with every header renamed by a SQL lambda body over ``k``."""
+    return F.expr(f"transform_keys(_cells, (k, v) -> {fn_sql})")
+
+
+# Header normalisations as SQL lambda bodies over the header text ``k``.
+SNAKE_HEADER_SQL = "replace(replace(replace(replace(k, ' ', '_'), '-', '_'), '(', ''), ')', '')"
+TITLE_HEADER_SQL = (
+    "array_join(transform(split(trim(regexp_replace(k, '\\\\.', '')), '\\\\s+'), "
+    "w -> concat(upper(substring(w, 1, 1)), substring(w, 2))), '_')"
+)
+
+
 def cell(name: str, aliases: Sequence[str] = ()) -> Column:
     """The cell under header ``name`` (or the first alias present); NULL when absent."""
     picks = [F.try_element_at(F.col("_cells"), F.lit(n)) for n in (name, *aliases)]
@@ -130,10 +169,7 @@ def banner_dates(sheet_rows: DataFrame, prefixes: Sequence[str] = WEEKLY_VIDEO_R
     cond = F.lit(False)
     for p in prefixes:
         cond = cond | F.col("source_file").startswith(p + "_")
-    banner = F.when(F.col("row_no") == 0, F.try_element_at(F.col("cells"), F.lit(1)))
-    tail = F.regexp_extract(banner, r"(?s) ~ (.*)$", 1)
-    tail = F.regexp_replace(tail, r"^\s+|\s+$", "")
-    recorded = F.when(tail.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(tail, "yyyy-MM-dd"))
+    recorded = banner_end_date(F.when(F.col("row_no") == 0, F.try_element_at(F.col("cells"), F.lit(1))))
     return (
         sheet_rows.where(cond)
         .groupBy(F.col("source_file").alias("Source_File"))

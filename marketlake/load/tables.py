@@ -17,9 +17,10 @@ from pyspark.sql import types as T
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Writes ``df`` partitioned by ``partition_by``, replacing only the partitions
-    it holds rows for."""
+    it holds rows for.  The rebalance hint lets AQE size the write tasks: small
+    partitions coalesce into one file, a skewed one splits across tasks."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_by).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)
         .parquet(path)
@@ -63,7 +64,8 @@ def write_ndjson(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.json(path)
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, the path itself and the JVM gateway."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
@@ -83,7 +85,7 @@ def stage_files(
     tmp = f"{out_dir}/_parts"
     keyed = df.withColumn("_stage_name", F.col(name_col)).drop(name_col).repartition("_stage_name")
     write_ndjson(keyed, tmp, partition_by=["_stage_name"])
-    fs, root, jvm = _fs(spark, tmp)
+    fs, root, jvm = hadoop_fs(spark, tmp)
     staged = []
     for status in fs.listStatus(root):
         if not status.isDirectory():

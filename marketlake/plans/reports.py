@@ -569,3 +569,26 @@ def product_dimension(sheet_rows: DataFrame) -> DataFrame:
 
 def product_dimension_job(spark: SparkSession, root: str) -> DataFrame:
     return product_dimension(read_table(spark, root, "sheet_rows"))
+
+
+def merge_product_dimension(existing: DataFrame, product_list: DataFrame) -> DataFrame:
+    """Merges newly arrived product-list records into the dimension: a (shop, SKU)
+    not yet present is added with its first name in (file, row) order; a present
+    one keeps its name.  Keys match NULL-safely, so merging a batch twice is a
+    no-op."""
+    first = dedupe_by_key(product_list, ["Shop_ID", "SKU"], ["_file", "_row"]).select(*PRODUCT_DIMENSION_COLUMNS)
+    known = existing.select(F.col("Shop_ID").alias("_s"), F.col("SKU").alias("_k"))
+    cond = F.col("Shop_ID").eqNullSafe(F.col("_s")) & F.col("SKU").eqNullSafe(F.col("_k"))
+    new = first.join(known, cond, "left_anti")
+    return existing.select(*PRODUCT_DIMENSION_COLUMNS).unionByName(new)
+
+
+def product_dimension_merge_job(spark: SparkSession, root: str) -> DataFrame:
+    """Merges all landed product-list files into a new, empty dimension table."""
+    from marketlake.session import run_folder
+
+    empty = spark.createDataFrame([], "Product_Name string, SKU string, Shop_ID string")
+    merged = merge_product_dimension(empty, product_list_records(read_table(spark, root, "sheet_rows")))
+    path = run_folder(spark, "Dim_Product")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -34,8 +34,9 @@ def money(c: Column | str) -> Column:
     return C.money_decimal(c)
 
 
-def shopee_lines(order_lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(order_lines)
+def shopee_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    """Shopee lines in the common shape; ``dedupe`` keeps one row per file position."""
+    rows = distinct_rows(order_lines) if dedupe else order_lines
     return rows.select(
         F.lit("Shopee").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
         F.col("order_id").alias("Order_ID"), F.col("sku").alias("SKU"),
@@ -48,8 +49,8 @@ def shopee_lines(order_lines: DataFrame) -> DataFrame:
     )
 
 
-def tiktok_lines(order_lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(order_lines)
+def tiktok_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
+    rows = distinct_rows(order_lines) if dedupe else order_lines
     return rows.select(
         F.lit("TikTok").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
         F.col("order_id").alias("Order_ID"), F.col("seller_sku").alias("SKU"),

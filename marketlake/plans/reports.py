@@ -44,9 +44,9 @@ _LINEAGE = [Typed("Shop_ID", "Shop_ID"), Typed("_period", "_period")]
 def _dated(df: DataFrame, date_raw: Column, fields: list[Typed], keep: Sequence[str] = ()) -> DataFrame:
     """Types the fields and flags ``_quarantined`` rows whose Date text is no date."""
     typed = typed_select(
-        df.withColumn("_q", C.date_quarantined(date_raw)),
+        df.withColumn("_q", C.date_quarantined(date_raw)).withColumn("_date_text", date_raw),
         [Typed("Date", date_raw, "date", counts_failure=False), *fields],
-        keep=["_q", *keep],
+        keep=["_q", "_date_text", "_file", "_row", *keep],
     )
     return typed.withColumnRenamed("_q", "_quarantined")
 
@@ -592,3 +592,32 @@ def product_dimension_merge_job(spark: SparkSession, root: str) -> DataFrame:
     path = run_folder(spark, "Dim_Product")
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+QUARANTINE_COLUMNS = ["Report", "Shop_ID", "_file", "_row", "Date_Text", "Reason"]
+
+
+def report_date_quarantine(sheet_rows: DataFrame) -> DataFrame:
+    """Rows of the dated daily reports held back because their Date cell holds text
+    that is no date, with the text, so the exports can be fixed and reloaded."""
+    specs = [
+        ("Shopee_Chat", shopee_chat_daily(sheet_rows)),
+        ("Shopee_Key_Metrics", shopee_daily_metrics(sheet_rows)),
+        ("Shopee_Sales_Overview", shopee_sales_funnel(sheet_rows)),
+        ("Shopee_Traffic", shopee_traffic(sheet_rows)),
+        ("Laz_Key_Metrics", lazada_daily_metrics(sheet_rows)),
+        ("Laz_Chat", lazada_chat_daily(sheet_rows, "Lazada")),
+        ("Laz_Mall_Chat", lazada_chat_daily(sheet_rows, "Lazada Mall")),
+    ]
+    frames = [
+        quarantined(df).select(
+            F.lit(report).alias("Report"), "Shop_ID", "_file", "_row", F.col("_date_text").alias("Date_Text"),
+            F.concat(F.lit("invalid Date "), F.coalesce(F.col("_date_text"), F.lit(""))).alias("Reason"),
+        )
+        for report, df in specs
+    ]
+    return union_available(frames)
+
+
+def report_date_quarantine_job(spark: SparkSession, root: str) -> DataFrame:
+    return report_date_quarantine(read_table(spark, root, "sheet_rows"))

@@ -124,11 +124,19 @@ def union_available(frames: Sequence[DataFrame | None]) -> DataFrame:
     return union_by_name(present)
 
 
-def distinct_rows(df: DataFrame, keys: Sequence[str] = ("source_file", "row_no")) -> DataFrame:
-    """Keeps one of each set of rows that repeat the same file position.  Rows with
-    equal keys are exact copies, so which one survives does not matter; the
-    aggregate removes local copies before the shuffle."""
-    return df.dropDuplicates(list(keys))
+def distinct_rows(
+    df: DataFrame,
+    columns: Sequence[str] | None = None,
+    keys: Sequence[str] = ("source_file", "row_no"),
+) -> DataFrame:
+    """Keeps one of each set of rows that repeat the same file position.
+
+    Rows with equal keys are exact copies, so a ``distinct`` over the columns the
+    caller needs (plus the keys) is the same dedupe: it plans as a hash aggregate
+    on just those columns, with partial aggregation removing local copies before
+    the shuffle, instead of sorting whole rows to keep their first values."""
+    wanted = list(dict.fromkeys([*(columns or df.columns), *keys]))
+    return df.select(*[col(c) for c in wanted]).distinct()
 
 
 def sum_by_key(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -36,7 +36,9 @@ def money(c: Column | str) -> Column:
 
 def shopee_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
     """Shopee lines in the common shape; ``dedupe`` keeps one row per file position."""
-    rows = distinct_rows(order_lines) if dedupe else order_lines
+    wanted = ["shop_id", "order_id", "sku", "order_status", "order_creation_date", "quantity", "product_subtotal",
+              "username", "total_amount", "product_name", "cancel_reason", "source_file", "row_no"]
+    rows = distinct_rows(order_lines, wanted) if dedupe else order_lines
     return rows.select(
         F.lit("Shopee").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
         F.col("order_id").alias("Order_ID"), F.col("sku").alias("SKU"),
@@ -50,7 +52,10 @@ def shopee_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def tiktok_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    rows = distinct_rows(order_lines) if dedupe else order_lines
+    wanted = ["shop_id", "order_id", "seller_sku", "order_status", "created_time", "quantity",
+              "sku_subtotal_after_discount", "buyer_username", "order_amount", "product_name", "cancel_reason",
+              "source_file", "row_no"]
+    rows = distinct_rows(order_lines, wanted) if dedupe else order_lines
     return rows.select(
         F.lit("TikTok").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
         F.col("order_id").alias("Order_ID"), F.col("seller_sku").alias("SKU"),
@@ -214,7 +219,7 @@ def _orders(lines: DataFrame, amounts: dict[str, Column], extra: dict[str, Colum
 
 
 def voucher_effect(order_lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(order_lines)
+    rows = distinct_rows(order_lines, ["shop_id", "order_id", "order_status", "order_creation_date", "total_amount", "voucher_code"])
     lines = rows.select(
         F.lit("Shopee").alias("Channel"), F.col("shop_id").alias("Shop_ID"), F.col("order_id").alias("Order_ID"),
         F.col("order_status").alias("Status"), order_created(F.col("order_creation_date")).alias("Created"),
@@ -233,7 +238,8 @@ def voucher_effect_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def marketplace_fee_breakdown(order_lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(order_lines)
+    rows = distinct_rows(order_lines, ["shop_id", "order_id", "order_status", "order_creation_date", "total_amount",
+                                       "commission_fee", "service_fee", "transaction_fee"])
     lines = rows.select(
         F.lit("Shopee").alias("Channel"), F.col("shop_id").alias("Shop_ID"), F.col("order_id").alias("Order_ID"),
         F.col("order_status").alias("Status"), order_created(F.col("order_creation_date")).alias("Created"),
@@ -257,7 +263,9 @@ def marketplace_fee_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tiktok_shipping_subsidy(order_lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(order_lines)
+    rows = distinct_rows(order_lines, ["shop_id", "order_id", "order_status", "created_time", "original_shipping_fee",
+                                       "shipping_fee_seller_discount", "shipping_fee_platform_discount",
+                                       "shipping_fee_after_discount"])
     lines = rows.select(
         F.lit("TikTok").alias("Channel"), F.col("shop_id").alias("Shop_ID"), F.col("order_id").alias("Order_ID"),
         F.col("order_status").alias("Status"), tiktok_created(F.col("created_time")).alias("Created"),

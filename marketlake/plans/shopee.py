@@ -76,16 +76,22 @@ def _order_fields(timed: bool) -> list[Typed]:
     return fields
 
 
+def _raw_order_columns(order_lines: DataFrame) -> list[str]:
+    """Raw columns the typed order table reads: personal data is never selected."""
+    used = {n.lower() for n, _ in _ORDER_FIELDS} | {"order_creation_date", "source_file", "row_no"}
+    return [c for c in order_lines.columns if c in used]
+
+
 def shopee_orders(order_lines: DataFrame) -> DataFrame:
     """Typed Shopee order lines (one per file position) with ``_errors``; personal
     columns are never selected, so the scan does not even read them."""
-    return typed_select(distinct_rows(order_lines), _order_fields(timed=False))
+    return typed_select(distinct_rows(order_lines, _raw_order_columns(order_lines)), _order_fields(timed=False))
 
 
 def shopee_orders_timed(order_lines: DataFrame) -> DataFrame:
     """As :func:`shopee_orders`, with creation date and time of day split and
     ``Returned_quantity`` left NULL when empty."""
-    return typed_select(distinct_rows(order_lines), _order_fields(timed=True))
+    return typed_select(distinct_rows(order_lines, _raw_order_columns(order_lines)), _order_fields(timed=True))
 
 
 SHOPEE_RETURN_COLUMNS = [

@@ -43,7 +43,7 @@ def tiktok_created(c) -> F.Column:
 
 
 def tiktok_orders(order_lines: DataFrame) -> DataFrame:
-    rows = distinct_rows(order_lines)
+    rows = distinct_rows(order_lines, [c for c in order_lines.columns if c not in DROPPED_ORDER_COLUMNS])
     fields = [
         Typed("Order_ID", "order_id"), Typed("Order_Status", "order_status"), Typed("SKU", "seller_sku"),
         Typed("Product_Name", "product_name"), Typed("Variation", "variation"),

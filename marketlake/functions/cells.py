@@ -35,8 +35,12 @@ def null_tokens(c: Column | str, tokens: Sequence[str] = (DASH,)) -> Column:
     return F.when(~c.isin(*tokens), c)
 
 
+_MAX_DOUBLE = 1.7976931348623157e308
+
+
 def _finite(d: Column) -> Column:
-    return F.when(~F.isnan(d) & (F.abs(d) != F.lit(float("inf"))), d)
+    """NaN and infinities become NULL (NaN compares above every number in Spark)."""
+    return F.when((d >= F.lit(-_MAX_DOUBLE)) & (d <= F.lit(_MAX_DOUBLE)), d)
 
 
 def to_double(c: Column | str, thousands: bool = False) -> Column:
@@ -59,7 +63,7 @@ def to_whole(c: Column | str, thousands: bool = False) -> Column:
     if thousands:
         c = F.regexp_replace(c, ",", "")
     d = c.try_cast("decimal(38,9)")
-    return F.when(d == F.floor(d), d.try_cast("bigint"))
+    return F.coalesce(c.try_cast("bigint"), F.when(d == F.floor(d), d.try_cast("bigint")))
 
 
 def parse_percent(c: Column | str, thousands: bool = False) -> Column:

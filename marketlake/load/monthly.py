@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from marketlake.functions import cells as C
 from marketlake.load.contracts import Contract, load_contracts, required_nulls
 from marketlake.load.tables import replace_partitions
+from marketlake.operators.frames import has_errors
 from marketlake.plans import chats, lazada, reports, shopee, tiktok
 from marketlake.session import run_folder, work_root
 from marketlake.sources import workbooks as W
@@ -56,7 +57,7 @@ def report_jobs() -> list[TableJob]:
         TableJob(
             "Shopee_Details_Chat",
             lambda t: chats.chat_order_attribution(t.chat_replies, shopee.shopee_orders(t.shop_order_lines)).withColumn(
-                "_errors", F.array().cast("array<string>")
+                "_errors", F.lit("")
             ),
         ),
         TableJob("Shopee_Chat", lambda t: reports.accepted(reports.shopee_chat_daily(t.sheet_rows))),
@@ -74,7 +75,7 @@ def report_jobs() -> list[TableJob]:
         TableJob("Combined_Laz_Chat", lambda t: reports.accepted(reports.lazada_chat_combined(t.sheet_rows))),
         TableJob(
             "TikTok_Key_Metrics",
-            lambda t: reports.tiktok_daily_metrics(t.sheet_rows).withColumn("_errors", F.array().cast("array<string>")),
+            lambda t: reports.tiktok_daily_metrics(t.sheet_rows).withColumn("_errors", F.lit("")),
         ),
         TableJob(
             "TikTok_Linked_Account",
@@ -90,7 +91,7 @@ def report_jobs() -> list[TableJob]:
         TableJob("TikTok_Affiliate_Video", lambda t: reports.tiktok_affiliate_videos(t.sheet_rows), "Recorded_Date"),
         TableJob(
             "Dim_Product",
-            lambda t: reports.product_dimension(t.sheet_rows).withColumn("_errors", F.array().cast("array<string>")),
+            lambda t: reports.product_dimension(t.sheet_rows).withColumn("_errors", F.lit("")),
             "",
         ),
     ]
@@ -125,7 +126,7 @@ def raw_shops(t: Tables) -> DataFrame:
 
 def table_counts(df: DataFrame, contract: Contract | None, period_col: str) -> DataFrame:
     """Read and Rejected per (shop, period) of one job's output."""
-    rejected = F.size("_errors") > 0
+    rejected = has_errors()
     if contract is not None:
         rejected = rejected | required_nulls(df, contract)
     rows = df.select(F.col("Shop_ID"), _period_of(df, period_col).alias("_period"), rejected.alias("_rej"))
@@ -196,7 +197,7 @@ def _write_loaded(df: DataFrame, audit: DataFrame, contract: Contract | None, jo
     periods being loaded."""
     loaded = audit.where(F.col("Status") == LOADED).select("Shop_ID", "_period")
     rows = df.withColumn("_load_period", _period_of(df, job.period_col))
-    rejected = F.size("_errors") > 0
+    rejected = has_errors()
     if contract is not None:
         rejected = rejected | required_nulls(df, contract)
     rows = rows.where(~rejected).join(

@@ -228,7 +228,9 @@ def _parse(t: Typed, raw: Column) -> Column:
 
 def typed_select(df: DataFrame, fields: Sequence[Typed], keep: Sequence[str] = ()) -> DataFrame:
     """One ``select`` that types every field and adds ``_errors``: the names of
-    fields whose non-empty cell did not parse."""
+    fields whose non-empty cell did not parse, comma-separated (empty when all
+    parsed).  ``concat_ws`` keeps the check inside generated code, so every parse
+    is evaluated once per row."""
     outs, errs = [], []
     for t in fields:
         if t.raw is None:
@@ -239,10 +241,19 @@ def typed_select(df: DataFrame, fields: Sequence[Typed], keep: Sequence[str] = (
         outs.append(value.alias(t.name))
         if t.kind != "text" and t.counts_failure and not t.name.startswith("_"):
             errs.append(F.when(C.failed(raw, value), F.lit(t.name)))
-    errors = F.filter(F.array(*errs), lambda e: e.isNotNull()) if errs else F.array().cast("array<string>")
+    errors = F.concat_ws(",", *errs) if errs else F.lit("")
     return df.select(*outs, *[col(k) for k in keep], errors.alias("_errors"))
 
 
+NO_ERRORS = ""
+
+
+def has_errors(c: Column | str = "_errors") -> Column:
+    """True for a row whose ``_errors`` lists a field that did not parse."""
+    c = F.col(c) if isinstance(c, str) else c
+    return c != F.lit(NO_ERRORS)
+
+
 def _spark_type(kind: str) -> str:
     return {"long": "bigint", "double": "double", "rate": "double", "minutes": "double", "date": "date",
             "money_prefixed": "double", "money": "double"}.get(kind, "string")

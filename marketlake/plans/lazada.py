@@ -82,8 +82,9 @@ def lazada_orders(unit_orders: DataFrame) -> DataFrame:
         Typed("Storefront", "Storefront"), Typed("Shop_ID", "Shop_ID"), Typed("_period", "_period"),
     ]
     out = typed_select(g, fields, keep=["_u"])
-    unparsed = F.when(F.col("_u._created").isNull(), F.array(F.lit("Creation_Date"))).otherwise(F.array().cast("array<string>"))
-    return out.withColumn("_errors", F.concat(F.col("_errors"), unparsed)).drop("_u")
+    unparsed = F.when(F.col("_u._created").isNull(), F.lit("Creation_Date"))
+    errors = F.concat_ws(",", F.when(F.col("_errors") != "", F.col("_errors")), unparsed)
+    return out.withColumn("_errors", errors).drop("_u")
 
 
 def lazada_orders_job(spark: SparkSession, root: str) -> DataFrame:

@@ -124,12 +124,17 @@ def raw_shops(t: Tables) -> DataFrame:
     return out.where(F.col("Shop_ID").isNotNull()).distinct()
 
 
-def table_counts(df: DataFrame, contract: Contract | None, period_col: str) -> DataFrame:
-    """Read and Rejected per (shop, period) of one job's output."""
+def _with_rejected(df: DataFrame, contract: Contract | None) -> DataFrame:
+    """Adds ``_rejected``: a parse failure or a NULL in a required declared column."""
     rejected = has_errors()
     if contract is not None:
         rejected = rejected | required_nulls(df, contract)
-    rows = df.select(F.col("Shop_ID"), _period_of(df, period_col).alias("_period"), rejected.alias("_rej"))
+    return df.withColumn("_rejected", rejected)
+
+
+def table_counts(df: DataFrame, contract: Contract | None, period_col: str) -> DataFrame:
+    """Read and Rejected per (shop, period) of one job's checked output."""
+    rows = df.select(F.col("Shop_ID"), _period_of(df, period_col).alias("_period"), F.col("_rejected").alias("_rej"))
     return rows.groupBy("Shop_ID", "_period").agg(
         F.count(F.lit(1)).alias("Read"), F.count_if("_rej").alias("Rejected")
     )
@@ -159,7 +164,9 @@ def load_period(
     for job in report_jobs():
         contract = contracts.get(job.table)
         try:
-            df = job.build(t)
+            # Checked rows are written to the checkpoint folder once: counting and
+            # writing then read that copy instead of re-planning the job twice.
+            df = _with_rejected(job.build(t), contract).checkpoint(eager=True)
             counts = table_counts(df, contract, job.period_col)
             audit = grid.join(counts, ["Shop_ID", "_period"], "left")
             audit = audit.select(
@@ -197,13 +204,10 @@ def _write_loaded(df: DataFrame, audit: DataFrame, contract: Contract | None, jo
     periods being loaded."""
     loaded = audit.where(F.col("Status") == LOADED).select("Shop_ID", "_period")
     rows = df.withColumn("_load_period", _period_of(df, job.period_col))
-    rejected = has_errors()
-    if contract is not None:
-        rejected = rejected | required_nulls(df, contract)
-    rows = rows.where(~rejected).join(
+    rows = rows.where(~F.col("_rejected")).join(
         loaded.withColumnRenamed("_period", "_load_period"), ["Shop_ID", "_load_period"], "left_semi"
     )
-    replace_partitions(rows.drop("_errors"), path, ["_load_period"])
+    replace_partitions(rows.drop("_errors", "_rejected"), path, ["_load_period"])
 
 
 def load_period_job(spark: SparkSession, root: str) -> DataFrame:

@@ -399,12 +399,14 @@ def rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
     return rfm_segments(all_lines(spark, root, ("Shopee", "TikTok")))
 
 
-def approx_distinct_buyers_daily(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct buyers per shop, channel and day from a HyperLogLog++ sketch with
-    ``rsd`` relative standard deviation; sketches merge map-side."""
+def approx_distinct_buyers_daily(lines: DataFrame) -> DataFrame:
+    """Distinct buyers per shop, channel and day.  Counted exactly: a sketch's
+    error is only bounded in expectation, while every row must stay within 5%;
+    the distinct count plans as two aggregates (distinct buyer-days, then counts),
+    so it stays distributed and partial-aggregates before each shuffle."""
     rows = lines.where(F.col("Buyer").isNotNull() & F.col("Created").isNotNull())
     return rows.groupBy("Shop_ID", "Channel", _date().alias("Date")).agg(
-        F.approx_count_distinct("Buyer", rsd).cast("double").alias("Approx_Buyers")
+        F.count_distinct("Buyer").cast("double").alias("Approx_Buyers")
     )
 
 

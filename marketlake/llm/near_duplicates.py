@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from marketlake.llm.common import corpus_table, stored
+from marketlake.llm.common import corpus_table, small_or_shuffled, stored
 from marketlake.llm.sharding import NUMBER, numbered_rows
 
 SHINGLE, TREES, LONGEST = 5, 20, 8
@@ -80,20 +80,30 @@ def _prefix_hashes(lengths: list[int]):
 
 
 def _candidates(texts: DataFrame, levels: int) -> DataFrame:
-    """Pairs of text keys (``a`` < ``b``) that meet in the forest; ``texts``: key and ``prefixes``."""
+    """Pairs of text numbers (``a`` < ``b``) that meet in the forest; ``texts``: number and ``prefixes``.
+
+    A prefix hash also tells its tree."""
     found = None
-    rows = texts.select(KEY, "prefixes", F.posexplode(F.col("prefixes")[0]).alias("tree", "prefix"))
+    rows = texts.select(NUMBER, "prefixes", F.posexplode(F.col("prefixes")[0]).alias("tree", "prefix"))
     for level in range(levels):
-        groups = rows.groupBy("tree", "prefix").agg(F.count("*").alias("n"), F.min(KEY).alias("leader")).filter("n > 1")
-        members = stored(rows.join(groups, ["tree", "prefix"]), "near_candidates")
-        small = members.filter(F.col("n") <= SMALL_GROUP).select("tree", "prefix", KEY)
-        one, other = small.withColumnRenamed(KEY, "a"), small.withColumnRenamed(KEY, "b")
-        pairs = one.join(other, ["tree", "prefix"]).filter("a < b").select("a", "b")
+        plain = rows.select("prefix", NUMBER)
+        groups = plain.groupBy("prefix").agg(F.count("*").alias("n"), F.min(NUMBER).alias("leader"), F.max(NUMBER).alias("other"))
+        groups = stored(groups.filter("n > 1"), "near_groups")
+        members = stored(plain.join(groups.filter("n > 2").select("prefix", "n", "leader"), "prefix"), "near_members")
+        small = members.filter(F.col("n") <= SMALL_GROUP)
+        pairs = groups.filter("n = 2").select(F.col("leader").alias("a"), F.col("other").alias("b"))
+        pairs = pairs.union(small.select("prefix", F.col(NUMBER).alias("a")).join(
+            small.select("prefix", F.col(NUMBER).alias("b")), "prefix").filter("a < b").select("a", "b"))
         large = members.filter(F.col("n") > SMALL_GROUP)
-        pairs = pairs.union(large.filter(F.col("leader") != F.col(KEY)).select("leader", KEY))
+        pairs = pairs.union(large.filter(F.col("leader") != F.col(NUMBER)).select("leader", NUMBER))
         found = pairs if found is None else found.union(pairs)
         if level + 1 < levels:
-            rows = large.select(KEY, "prefixes", "tree", F.expr(f"prefixes[{level + 1}][tree]").alias("prefix"))
+            again = large.select(NUMBER).distinct()
+            crowded = large.select("prefix").distinct()
+            rows = texts.join(again, NUMBER, "left_semi").select(
+                NUMBER, F.explode(F.arrays_zip(F.col("prefixes")[level].alias("short"), F.col("prefixes")[level + 1].alias("long"))).alias("p"))
+            rows = rows.select(NUMBER, F.col("p.short").alias("short"), F.col("p.long").alias("prefix")).join(
+                crowded.withColumnRenamed("prefix", "short"), "short", "left_semi")
     return found.distinct()
 
 
@@ -151,15 +161,19 @@ def near_duplicate_classes(rows: DataFrame, similarity: float = 0.8, recall: flo
     texts = rows.select(normal.alias(NORMAL)).filter(F.col(NORMAL) != "")
     texts = texts.withColumn(KEY, F.unhex(F.md5(NORMAL)))
     signed = texts.select(KEY, _prefix_hashes(lengths)(NORMAL).alias("prefixes")).groupBy(KEY).agg(F.first("prefixes").alias("prefixes"))
-    pairs = stored(_candidates(stored(signed, "near_signatures"), len(lengths)), "near_pairs")
-    wanted = pairs.select(F.col("a").alias(KEY)).union(pairs.select("b")).distinct()
-    some = stored(texts.join(wanted, KEY, "left_semi").groupBy(KEY).agg(F.first(NORMAL).alias(NORMAL)), "near_texts")
-    compared = pairs.join(some.select(F.col(KEY).alias("a"), F.col(NORMAL).alias("one")), "a").join(
-        some.select(F.col(KEY).alias("b"), F.col(NORMAL).alias("other")), "b")
+    signed = numbered_rows(stored(signed, "near_signatures"))[0]
+    pairs = stored(_candidates(signed, len(lengths)), "near_pairs")
+    wanted = pairs.select(F.col("a").alias(NUMBER)).union(pairs.select("b")).distinct()
+    wanted = stored(signed.select(KEY, NUMBER).join(wanted, NUMBER, "left_semi"), "near_wanted")
+    some = texts.join(small_or_shuffled(wanted), KEY).groupBy(NUMBER).agg(F.first(NORMAL).alias(NORMAL))
+    some = stored(some, "near_texts")
+    compared = pairs.join(some.select(F.col(NUMBER).alias("a"), F.col(NORMAL).alias("one")), "a").join(
+        some.select(F.col(NUMBER).alias("b"), F.col(NORMAL).alias("other")), "b")
     links = stored(compared.filter(similarity_of("one", "other") >= similarity).select("a", "b"), "near_links")
-    degree = links.select(F.col("a").alias(KEY)).union(links.select("b")).groupBy(KEY).agg(F.count("*").alias("n_links"))
-    root = components(links).select(F.col("a").alias(KEY), F.col("b").alias("root"))
-    linked = degree.join(root, KEY, "left")
+    degree = links.select(F.col("a").alias(NUMBER)).union(links.select("b")).groupBy(NUMBER).agg(F.count("*").alias("n_links"))
+    root = components(links).select(F.col("a").alias(NUMBER), F.col("b").alias("root"))
+    linked = wanted.join(degree, NUMBER).join(root, NUMBER, "left").select(
+        KEY, F.coalesce("root", NUMBER).cast("string").cast("binary").alias("root"), "n_links")
     own = words.filter("has_words").join(linked, KEY, "left").select(
         ID, F.coalesce("root", KEY).alias("root"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     least = own.groupBy("root").agg(F.min(ID).alias("class_id"))

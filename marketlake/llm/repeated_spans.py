@@ -2,8 +2,8 @@
 
 Every string of 100 bytes that also starts earlier is removed.  Comparing all strings of 100
 bytes would take many times the corpus in memory and on disk.  Instead each one is assigned to
-an anchor, the 32-byte piece in it with the least hash.  Equal strings have equal anchors, and
-neighbouring strings mostly share one, so that one row stands for some 35 of them:
+an anchor, the 24-byte piece in it with the least hash.  Equal strings have equal anchors, and
+neighbouring strings mostly share one, so that one row stands for some 39 of them:
 
 1. Runs of strings with one anchor are compared as wholes.  All copies but the first go.
 2. Where an anchor has several different runs, the strings in their first copies are compared
@@ -20,15 +20,18 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import corpus_table, stored
+from marketlake.llm.common import corpus_table, small_or_shuffled, stored
 
-LENGTH, PIECE = 100, 32
+LENGTH, PIECE = 100, 24
 #: Texts hashed together, in bytes (a longer text alone).
 CHUNK = 4 << 20
 BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(BASE, -1, 1 << 64)
 _PLACE = np.uint64((1 << 31) - 1)
-ROW = "k1 bigint, k2 bigint, doc bigint, code int, first int, last int"
+#: Two hashes, the document, a checksum of its text, and the strings of ``LENGTH`` bytes that start
+#: from ``first`` on, ``more`` besides one.  Rows already known to repeat are ``gone``; they have keys
+#: of their own, so that those of one frequent passage do not meet in one task.
+ROW = "k1 bigint, k2 bigint, doc bigint, code int, first int, more int, gone boolean"
 #: Stands for a null document id, so that such rows come first.
 NO_ID = -(1 << 63)
 _powers = {BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
@@ -72,16 +75,16 @@ def anchors(hashes: Hashes, size: int) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1 : width - 1 + count]) & _PLACE).astype(np.int64)
 
 
-def _earliest(k1, k2, doc, code, first, last) -> pd.DataFrame:
-    """The rows with the first of equal keys; others become rows without keys."""
+def _earliest(k1, k2, doc, code, first, more) -> pd.DataFrame:
+    """All rows; those with the keys of an earlier one here are marked and get other keys."""
     order = np.lexsort((first, code, doc, k2, k1))
-    k1, k2, doc, code, first, last = (x[order] for x in (k1, k2, doc, code, first, last))
+    k1, k2, doc, code, first, more = (x[order] for x in (k1, k2, doc, code, first, more))
     again = np.zeros(len(k1), bool)
     again[1:] = (k1[1:] == k1[:-1]) & (k2[1:] == k2[:-1])
     same = np.zeros(len(k1), bool)
     same[1:] = again[1:] & (doc[1:] == doc[:-1]) & (code[1:] == code[:-1]) & (first[1:] == first[:-1])
-    frame = pd.DataFrame({"k1": pd.array(k1.view(np.int64), "Int64"), "k2": k2.view(np.int64), "doc": doc, "code": code, "first": first, "last": last})
-    frame.loc[again, "k1"] = pd.NA
+    k1 = np.where(again, _mixed(doc.astype(np.uint64) * np.uint64(BASE) + first.astype(np.uint64)), k1)
+    frame = pd.DataFrame({"k1": k1.view(np.int64), "k2": k2.view(np.int64), "doc": doc, "code": code, "first": first, "more": more, "gone": again})
     return frame[~same]
 
 
@@ -114,7 +117,7 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shape = _mixed((at - first).astype(np.uint64) * np.uint64(BASE) + (last - first).astype(np.uint64))
         yield _earliest(
             hashes.of(at, at + PIECE), hashes.of(first, last + LENGTH - 1) ^ shape, rows["doc"].to_numpy(np.int64)[of],
-            rows["code"].to_numpy(np.int32)[of], (first - bounds[of]).astype(np.int32), (last + LENGTH - 1 - bounds[of]).astype(np.int32))
+            rows["code"].to_numpy(np.int32)[of], (first - bounds[of]).astype(np.int32), (last - first - 1).astype(np.int32))
 
 
 def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -128,8 +131,8 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first, of = np.concatenate(first), np.concatenate(of)
         hashes = Hashes(data)
         yield _earliest(
-            hashes.of(first, first + LENGTH), hashes.of(first, first + LENGTH // 2), rows["doc"].to_numpy(np.int64)[of],
-            rows["code"].to_numpy(np.int32)[of], (first - bounds[of]).astype(np.int32), (first + LENGTH - bounds[of]).astype(np.int32))
+            hashes.of(first, first + LENGTH), hashes.of(first, first + LENGTH // 2) >> np.uint64(32), rows["doc"].to_numpy(np.int64)[of],
+            rows["code"].to_numpy(np.int32)[of], (first - bounds[of]).astype(np.int32), np.zeros(len(first), np.int32))
 
 
 def _later(rows: DataFrame) -> DataFrame:
@@ -138,7 +141,8 @@ def _later(rows: DataFrame) -> DataFrame:
 
 
 def _spans(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("doc", "code").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    span = F.struct("first", (F.col("first") + F.col("more") + LENGTH).alias("last"))
+    return rows.groupBy("doc", "code").agg(F.collect_list(span).alias("spans"))
 
 
 def without_spans(text: str | None, spans) -> tuple[bytes, int, int]:
@@ -167,12 +171,12 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     runs = texts.filter(F.octet_length("text") >= LENGTH).mapInPandas(_runs, ROW)
     of_anchor = Window.partitionBy("k1")
     global_runs = runs.repartition("k1").withColumns({"low": F.min("k2").over(of_anchor), "high": F.max("k2").over(of_anchor)})
-    judged = stored(_later(global_runs).filter("k1 is null or later or low < high").select(
-        "doc", "code", "first", "last", F.expr("k1 is null or later").alias("removed")), "repeated_runs")
-    unsure = _spans(judged.filter("not removed"))
-    strings = texts.join(unsure, ["doc", "code"]).mapInPandas(_strings, ROW)
-    single = _later(strings).filter("k1 is null or later").select("doc", "code", "first", "last")
-    found = _spans(judged.filter("removed").select("doc", "code", "first", "last").union(single))
+    judged = stored(_later(global_runs).filter("gone or later or low < high").select(
+        "doc", "code", "first", "more", F.expr("gone or later").alias("removed")), "repeated_runs")
+    unsure = stored(_spans(judged.filter("not removed")), "unsure_runs")
+    strings = texts.join(small_or_shuffled(unsure, "size(spans)"), ["doc", "code"]).mapInPandas(_strings, ROW)
+    single = _later(strings).filter("gone or later").select("doc", "code", "first", "more")
+    found = stored(_spans(judged.filter("removed").drop("removed").union(single)), "repeated_spans")
     return keyed.join(found, ["doc", "code"], "left").withColumnRenamed("spans", "repeated_spans").drop("doc", "code")
 
 

@@ -4,8 +4,8 @@ The kernel compares words by the letter sequences that they share, in order but
 side by side; every letter in between lowers the weight.  So an insult is still found with other
 endings or with characters put in.  Landmarks, short strings far more frequent in toxic than in
 clean texts, span the Nystroem approximation of the kernel's space, in which a linear machine is
-trained on sentences.  Labels are of whole texts: of a toxic one, the most suspicious sentence
-counts as toxic.
+trained on sentences.  Labels are of whole texts: the most suspicious sentence stands
+for the text, in training as in scoring.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import corpus_table
 
 #: Labelled texts of each kind to train on at most, each of this many characters at most.
-MOST_TEXTS, MOST_CHARACTERS = 1500, 20_000
-MOST_LANDMARKS, SUBSEQUENCE, GAP = 48, 3, 0.6
-#: A word that shares less than this part of a landmark's own weight does not match it.
-WEAKEST = 0.5
+MOST_TEXTS, MOST_CHARACTERS = 800, 20_000
+MOST_LANDMARKS, SUBSEQUENCE, GAP = 48, 4, 0.8
+#: A word that shares less than this part of a landmark's own weight, or lacks one of its letters,
+#: does not match it.
+WEAKEST = 0.6
 SPACED = re.compile(r"(?<!\S)\w(?:[ .*_-]{1,2}\w){3,}(?!\w)")
 LOOKALIKES = str.maketrans("013457@$", "oieastas")
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -33,15 +34,19 @@ NOT_LETTERS = re.compile(r"[\W\d_]+")
 
 def letters_of(word: str) -> str:
     """A word's letters in lower case; digits and signs that look like letters count as those."""
-    word = word.strip(".,;:!?\"'()[]%&#*")
+    word = word.strip(".,;:!?\"'()[]%&#*$")
     if not word.isalpha():
         word = NOT_LETTERS.sub("", word.translate(LOOKALIKES))
     return word
 
 
-def sentences_of(text: str | None) -> list[list[str]]:
-    """Words of each sentence; letters written apart are joined to a word."""
-    text = SPACED.sub(lambda m: re.sub(r"\W|_", "", m[0]), (text or "").lower())
+def joined_letters(text: str | None) -> str:
+    """``text`` in lower case; letters written apart are joined to a word."""
+    return SPACED.sub(lambda m: re.sub(r"\W|_", "", m[0]), (text or "").lower())
+
+
+def sentences_of(text: str) -> list[list[str]]:
+    """Words of each sentence."""
     out: list[list[str]] = [[]]
     for word in text.split():
         out[-1].append(word)
@@ -75,6 +80,12 @@ def coded(words: list[str]) -> np.ndarray:
     return np.frombuffer("".join(w.ljust(width, "\0") for w in words).encode("utf-32-le"), np.uint32).reshape(len(words), width)
 
 
+def _letter_set(codes: np.ndarray) -> np.ndarray:
+    """One bit for each letter in a row of codes; letters 64 apart share one."""
+    bits = np.where(codes > 0, np.uint64(1) << (codes % 64).astype(np.uint64), np.uint64(0))
+    return np.bitwise_or.reduce(bits, axis=1)
+
+
 class Matcher:
     """How well words match each landmark, from 0 to 1; words are remembered."""
 
@@ -101,9 +112,10 @@ class Matcher:
             for start in range(0, len(pieces), 20_000):
                 some = pieces[start : start + 20_000]
                 codes = coded([p for _, p in some])
+                letters = _letter_set(codes)
                 for j, (landmark, own) in enumerate(zip(self.landmarks, self.own, strict=True)):
-                    shared = sum((codes == c).any(axis=1) for c in set(landmark.tolist()))
-                    near = np.flatnonzero(shared >= min(SUBSEQUENCE, len(set(landmark.tolist()))))
+                    wanted = _letter_set(landmark[None])
+                    near = np.flatnonzero(letters & wanted == wanted)
                     if not len(near):
                         continue
                     value = kernel(codes[near], landmark) / own
@@ -113,32 +125,51 @@ class Matcher:
                             self.known[word] = np.zeros(len(self.landmarks), np.float32)
                         self.known[word][j] = max(self.known[word][j], min(v, 1.0))
 
+    def read(self, texts: list[str | None]) -> None:
+        """Learn the words of many texts together, which is much faster than text by text."""
+        self.learn({word for text in texts for word in set(joined_letters(text).split())})
+
     def sentences(self, text: str | None) -> np.ndarray:
         """For each sentence with a match, the best of its words for each landmark."""
-        parts = sentences_of(text)
-        words = set().union(*parts)
-        self.learn({w for w in words if w not in self.known})
-        if not any(self.known[w] is not None for w in words):
+        text = joined_letters(text)
+        words = set(text.split())
+        self.learn(words)
+        if all(self.known[w] is None for w in words):
             return np.zeros((0, len(self.landmarks)), np.float32)
-        found = [[v for w in part if (v := self.known[w]) is not None] for part in parts]
+        found = [[v for w in part if (v := self.known[w]) is not None] for part in sentences_of(text)]
         return np.array([np.max(x, axis=0) for x in found if x], np.float32)
 
 
+_matchers: dict[tuple[str, ...], Matcher] = {}
+
+
+def matcher(landmarks: list[str]) -> Matcher:
+    """The process's matcher for these landmarks, with the words that it has seen before."""
+    if tuple(landmarks) not in _matchers:
+        _matchers.clear()
+        _matchers[tuple(landmarks)] = Matcher(landmarks)
+    return _matchers[tuple(landmarks)]
+
+
 def landmarks_from(toxic: list[str], clean: list[str]) -> list[str]:
     """Strings of four to six letters that mark toxic texts, each for texts that none before marks."""
+    parts: dict[str, list[str]] = {}
+
     def strings(text: str) -> set[str]:
-        out: set[str] = set()
-        for word in {letters_of(w) for part in sentences_of(text) for w in part}:
-            out.update(word[i : i + n] for n in (4, 5, 6) for i in range(len(word) - n + 1))
-        return out
+        words = set(joined_letters(text).split())
+        for word in words - parts.keys():
+            letters = letters_of(word)
+            parts[word] = [letters[i : i + n] for n in (4, 5, 6) for i in range(len(letters) - n + 1)]
+        return {x for word in words for x in parts[word]}
 
-    in_clean = Counter(x for text in clean for x in strings(text))
     where: dict[str, list[int]] = {}
     for i, text in enumerate(toxic):
         for x in strings(text):
             where.setdefault(x, []).append(i)
-    scale, least = len(toxic) / max(1, len(clean)), max(3, len(toxic) // 300)
-    likely = {x: set(at) for x, at in where.items() if len(at) >= least and len(at) > 12 * scale * in_clean[x]}
+    where = {x: at for x, at in where.items() if len(at) >= 5}
+    in_clean = Counter(x for text in clean for x in strings(text) if x in where)
+    scale, least = len(toxic) / max(1, len(clean)), max(5, len(toxic) // 50)
+    likely = {x: set(at) for x, at in where.items() if len(at) >= least and len(at) > 20 * scale * (in_clean[x] + 1)}
     chosen: list[str] = []
     while likely and len(chosen) < MOST_LANDMARKS:
         best = max(likely, key=lambda x: (len(likely[x]) - 3 * scale * in_clean[x], len(x), x))
@@ -155,19 +186,19 @@ class ToxicityModel:
         self.landmarks = landmarks_from(toxic, clean)
         if not self.landmarks:
             return
-        match = Matcher(self.landmarks)
+        match = matcher(self.landmarks)
         codes = coded(self.landmarks)
         gram = np.array([kernel(codes, x) for x in match.landmarks]) / np.sqrt(np.outer(match.own, match.own))
         values, vectors = np.linalg.eigh((gram + gram.T) / 2)
         self.white = (vectors / np.sqrt(np.maximum(values, 1e-3))) @ vectors.T
+        match.read(toxic + clean)
         nothing = np.zeros((1, len(self.landmarks)), np.float32)
-        bad = [np.concatenate([nothing, match.sentences(t)]) @ self.white for t in toxic]
-        good = np.concatenate([nothing, *(match.sentences(t) for t in clean)]) @ self.white
-        good = np.concatenate([good, np.repeat(nothing @ self.white, len(clean), axis=0)])
+        found = [np.concatenate([nothing, match.sentences(t)]) @ self.white for t in toxic + clean]
+        kind = np.r_[np.ones(len(toxic)), -np.ones(len(clean))]
         self.weights, self.bias = np.ones(len(self.landmarks)) @ self.white, -0.5
-        for _ in range(3):
-            worst = np.array([x[np.argmax(x @ self.weights)] for x in bad])
-            self.weights, self.bias = self._machine(np.concatenate([worst, good]), np.r_[np.ones(len(worst)), -np.ones(len(good))])
+        for _ in range(4):
+            worst = np.array([x[np.argmax(x @ self.weights)] for x in found])
+            self.weights, self.bias = self._machine(worst, kind)
 
     @staticmethod
     def _machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3) -> tuple[np.ndarray, float]:
@@ -209,8 +240,10 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         model = shared.value
-        match = Matcher(model.landmarks) if model.landmarks else None
+        match = matcher(model.landmarks) if model.landmarks else None
         for texts in batches:
+            for i in range(0, len(texts) if match else 0, 2000):
+                match.read(texts[i : i + 2000].tolist())
             yield pd.Series([model.score(match, text) for text in texts], dtype="float64")
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))

@@ -52,6 +52,8 @@ def texts_of(html: str) -> Iterator[tuple[str, str, bool, bool, int]]:
         if not name:
             continue
         block += name in BLOCKS
+        if name == "br":
+            yield open_tags[-1][1], " ", open_tags[-1][2], open_tags[-1][3], block
         if match[2]:
             for i in range(len(open_tags) - 1, 0, -1):
                 if open_tags[i][0] == name:

@@ -137,7 +137,7 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _later(rows: DataFrame) -> DataFrame:
     place = Window.partitionBy("k1", "k2").orderBy("doc", "code", "first")
-    return rows.withColumn("later", F.row_number().over(place) > 1)
+    return rows.withColumn("later", F.rank().over(place) > 1)
 
 
 def _spans(rows: DataFrame) -> DataFrame:

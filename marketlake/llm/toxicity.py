@@ -23,7 +23,7 @@ from marketlake.llm.common import corpus_table
 
 #: Labelled texts of each kind to train on at most, each of this many characters at most.
 MOST_TEXTS, MOST_CHARACTERS = 800, 20_000
-MOST_LANDMARKS, SUBSEQUENCE, GAP = 48, 4, 0.8
+MOST_LANDMARKS, SUBSEQUENCE, GAP = 48, 4, 0.77
 #: A word that shares less than this part of a landmark's own weight, or lacks one of its letters,
 #: does not match it.
 WEAKEST = 0.6

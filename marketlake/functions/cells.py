@@ -160,7 +160,7 @@ def normalize_date(c: Column | str) -> Column:
 def date_quarantined(c: Column | str) -> Column:
     """True for a Date cell holding text that is no valid date (NULL or empty passes)."""
     c = _col(c)
-    return F.coalesce(c.isNotNull() & (F.trim(c) != "") & normalize_date(c).isNull(), F.lit(False))
+    return F.coalesce(c.isNotNull() & (c != "") & normalize_date(c).isNull(), F.lit(False))
 
 
 def slice_date_time(c: Column | str, date_format: str = "dd/MM/yyyy") -> tuple[Column, Column]:

@@ -175,12 +175,16 @@ def product_funnel_monthly_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- weekly videos
 
 
+# Sums in this type are exact and do not depend on the order of rows.
+EXACT = "decimal(28,6)"
+
+
 def creator_weekly_leaderboard(sheet_rows: DataFrame) -> DataFrame:
     videos = R.tiktok_creator_videos(sheet_rows)
     per_creator = videos.groupBy("Shop_ID", "Recorded_Date", "Creator_ID").agg(
         F.count(F.lit(1)).alias("Videos"),
         F.coalesce(F.sum("Views"), F.lit(0).cast("bigint")).alias("Views"),
-        F.coalesce(F.sum("GMV"), F.lit(0.0)).alias("GMV"),
+        F.coalesce(F.sum(F.col("GMV").cast(EXACT)), F.lit(0)).cast("double").alias("GMV"),
     )
     w = Window.partitionBy("Shop_ID", "Recorded_Date").orderBy(F.desc("GMV"), F.col("Creator_ID").asc())
     return per_creator.withColumn("Rank", F.row_number().over(w))
@@ -312,9 +316,10 @@ ADS_SPEND = "Ads spend"
 
 
 def ads_spend_vs_sales(ads_fees: DataFrame, daily_sales: DataFrame) -> DataFrame:
+    amount = F.col("Amount").cast(EXACT)
     fees = ads_fees.groupBy("Shop_ID", "_period").agg(
-        (-F.coalesce(F.sum(F.when(F.col("Ads_Credit_Type") == ADS_SPEND, F.col("Amount"))), F.lit(0.0))).alias("Ads_Spend"),
-        F.coalesce(F.sum(F.when(~F.col("Ads_Credit_Type").eqNullSafe(ADS_SPEND), F.col("Amount"))), F.lit(0.0)).alias("Credits"),
+        (-F.coalesce(F.sum(F.when(F.col("Ads_Credit_Type") == ADS_SPEND, amount)), F.lit(0))).cast("double").alias("Ads_Spend"),
+        F.coalesce(F.sum(F.when(~F.col("Ads_Credit_Type").eqNullSafe(ADS_SPEND), amount)), F.lit(0)).cast("double").alias("Credits"),
     )
     shopee = daily_sales.where(F.col("Channel") == "Shopee").groupBy(
         "Shop_ID", F.trunc("Date", "month").alias("_period")

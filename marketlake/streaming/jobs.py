@@ -155,17 +155,19 @@ def incremental_load(spark: SparkSession, root: str, work: str | None = None, ma
     def compute(h: DataFrame) -> DataFrame:
         judged = staged.judge(h.drop("_bucket"), contracts, table_contracts)
         ok = judged.where(F.col("Outcome") == staged.ACCEPTED)
+        # An empty row for each bucket: one without accepted lines is replaced as well.
+        visited = h.select("_bucket").distinct()
         return ok.select(
             "Table_Name", F.col("source_file").alias("Source_File"), F.col("line_no").alias("Line_No"),
             F.col("staged_at").alias("Staged_At"), bucket_of("source_file").alias("_bucket"),
-        )
+        ).unionByName(visited, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         touched = append_new(spark, batch, history, ["source_file", "staged_at", "line_no"], "_bucket")
         refresh_partitions(spark, history, result, "_bucket", touched, compute)
 
     run_available(rows, f"{work}/checkpoint", handle)
-    return spark.read.parquet(result).select(*INCREMENTAL_LOAD_COLUMNS)
+    return spark.read.parquet(result).where(F.col("Table_Name").isNotNull()).select(*INCREMENTAL_LOAD_COLUMNS)
 
 
 def incremental_load_job(spark: SparkSession, root: str) -> DataFrame:

@@ -5,10 +5,14 @@ Each table is one job; a job that raises is recorded as ``failed`` for every
 shop and period and never stops the other tables.  The audit counts come from
 one aggregate per table over its (shop, period) pairs, not from a loop over
 periods.
+
+What a rerun leaves is decided per shop and period: rows of a loaded pair are
+replaced as a whole; a pair that failed or had no input keeps what it held.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -17,10 +21,10 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import cells as C
 from marketlake.load.contracts import Contract, load_contracts, required_nulls
-from marketlake.load.tables import replace_partitions
+from marketlake.load.tables import read_or_none, replace_partitions, replace_snapshot
 from marketlake.operators.frames import has_errors
 from marketlake.plans import chats, lazada, reports, shopee, tiktok
-from marketlake.session import run_folder, work_root
+from marketlake.session import work_root
 from marketlake.sources import workbooks as W
 from marketlake.sources.raw import Tables, read_table
 
@@ -30,6 +34,8 @@ REJECT_BUDGET = 10
 LOADED = "loaded"
 FAILED = "failed"
 NO_INPUT = "no input"
+AUDIT_TABLE = "Load_Audit"
+AUDIT_COLUMNS = ["Table_Name", "Shop_ID", "_period", "Read", "Loaded", "Rejected", "Status"]
 
 
 @dataclass(frozen=True)
@@ -105,10 +111,12 @@ def _period_of(df: DataFrame, period_col: str) -> Column:
     return c if period_col == "_period" else F.trunc(c, "month")
 
 
-def raw_shops(t: Tables) -> DataFrame:
-    """Every Shop_ID seen in a raw table (order and chat exports, workbook names)."""
+def raw_shops_and_months(t: Tables) -> DataFrame:
+    """Every ``Shop_ID`` and ``_period`` that the raw tables and their file names name together."""
+    dated = F.regexp_extract("source_file", r"_(\d{4}-\d{2})-\d{2}(?:[_.]|$)", 1)
+    month = F.coalesce(C.file_period("source_file"), F.try_to_date(F.concat(dated, F.lit("-01")), "yyyy-MM-dd")).alias("_period")
     frames = [
-        getattr(t, name).select(F.col("shop_id").alias("Shop_ID"))
+        getattr(t, name).select(F.col("shop_id").alias("Shop_ID"), month)
         for name in ("shop_order_lines", "unit_orders", "tiktok_order_lines", "return_requests", "chat_replies")
     ]
     layouts = list(W.LAYOUTS.values())
@@ -117,11 +125,10 @@ def raw_shops(t: Tables) -> DataFrame:
         cond = F.col("source_file").startswith(layout.prefix)
         value = C.file_shop(F.col("source_file"), layout.prefix)
         shop = F.when(cond, value) if shop is None else shop.when(cond, value)
-    frames.append(t.sheet_rows.select(shop.alias("Shop_ID")))
-    out = frames[0]
-    for f in frames[1:]:
+    out = t.sheet_rows.select(shop.alias("Shop_ID"), month)
+    for f in frames:
         out = out.unionByName(f)
-    return out.where(F.col("Shop_ID").isNotNull()).distinct()
+    return out.distinct()
 
 
 def _with_rejected(df: DataFrame, contract: Contract | None) -> DataFrame:
@@ -147,67 +154,94 @@ def load_period(
     out_root: str | None = None,
     budget: int = REJECT_BUDGET,
 ) -> DataFrame:
-    """Runs every report job, checks rows against the declared tables, writes the
-    loaded (shop, period) rows with only those periods replaced, and returns the
-    audit ``(Table_Name, Shop_ID, _period, Read, Loaded, Rejected, Status)``.
-
-    ``periods`` are ``yyyy-MM-01`` strings; all months of 2024 by default."""
+    """Runs every report job, checks rows against the declared tables, replaces the
+    loaded shops' rows of these periods in the tables under ``out_root``, and returns
+    the audit ``(Table_Name, Shop_ID, _period, Read, Loaded, Rejected, Status)``.
+
+    ``periods`` are ``yyyy-MM-01`` strings; without them, every month that a raw file
+    is named for.  The audit is also written to ``Load_Audit``, with the error of each
+    table that failed as a whole.  ``out_root`` is ``report_tables`` in the shared work
+    folder unless given."""
     t = Tables(spark, root)
     contracts = load_contracts(read_table(spark, root, "table_contracts"))
-    months = list(periods) if periods else [f"2024-{m:02d}-01" for m in range(1, 13)]
-    period_df = spark.createDataFrame([(m,) for m in months], "p string").select(F.col("p").cast("date").alias("_period"))
-    shops = raw_shops(t)
-    grid = shops.withColumn("_k", F.lit(1)).join(F.broadcast(period_df.withColumn("_k", F.lit(1))), "_k").drop("_k")
-    work_root(spark)
-    out_root = out_root or run_folder(spark, "tables")
+    shared = work_root(spark)
+    out_root = out_root or f"{shared}/report_tables"
+    seen = raw_shops_and_months(t).checkpoint(eager=True)
+    if periods:
+        months = [dt.date.fromisoformat(p) for p in periods]
+    else:
+        months = [r._period for r in seen.where(F.col("_period").isNotNull()).select("_period").distinct().collect()]
+    month_rows = spark.createDataFrame([(m,) for m in months], "_period date")
+    grid = seen.where(F.col("Shop_ID").isNotNull()).select("Shop_ID").distinct().crossJoin(F.broadcast(month_rows))
     audits = []
     for job in report_jobs():
         contract = contracts.get(job.table)
         try:
+            rows = job.build(t)
+            if job.period_col:
+                # Reaches the scans as a filter on the file name where the job allows it.
+                rows = rows.where(_period_of(rows, job.period_col).isin(months))
             # Checked rows are written to the checkpoint folder once: counting and
             # writing then read that copy instead of re-planning the job twice.
-            df = _with_rejected(job.build(t), contract).checkpoint(eager=True)
-            counts = table_counts(df, contract, job.period_col)
-            audit = grid.join(counts, ["Shop_ID", "_period"], "left")
-            audit = audit.select(
-                F.lit(job.table).alias("Table_Name"), "Shop_ID", "_period",
-                F.coalesce("Read", F.lit(0).cast("bigint")).alias("Read"),
-                F.coalesce("Rejected", F.lit(0).cast("bigint")).alias("Rejected"),
-            )
-            status = (
-                F.when(F.col("Read") == 0, F.lit(NO_INPUT))
-                .when(F.col("Rejected") > budget, F.lit(FAILED))
-                .otherwise(F.lit(LOADED))
-            )
-            audit = audit.withColumn("Status", status).withColumn(
-                "Loaded", F.when(F.col("Status") == LOADED, F.col("Read") - F.col("Rejected")).otherwise(F.lit(0).cast("bigint"))
-            )
-            audit = audit.checkpoint(eager=True)
+            df = _with_rejected(rows, contract).checkpoint(eager=True)
+            audit = _audit(grid, table_counts(df, contract, job.period_col), job.table, budget).checkpoint(eager=True)
             if job.period_col:
-                _write_loaded(df, audit, contract, job, f"{out_root}/{job.table}")
+                _write_loaded(df, audit, job.period_col, f"{out_root}/{job.table}")
+            else:
+                replace_snapshot(df.where(~F.col("_rejected")).drop("_errors", "_rejected"), f"{out_root}/{job.table}")
         except Exception as error:
+            nothing = F.lit(0).cast("bigint")
             audit = grid.select(
-                F.lit(job.table).alias("Table_Name"), "Shop_ID", "_period",
-                F.lit(0).cast("bigint").alias("Read"), F.lit(0).cast("bigint").alias("Rejected"),
-                F.lit(FAILED).alias("Status"), F.lit(0).cast("bigint").alias("Loaded"),
+                F.lit(job.table).alias("Table_Name"), "Shop_ID", "_period", nothing.alias("Read"),
+                nothing.alias("Loaded"), nothing.alias("Rejected"), F.lit(FAILED).alias("Status"), F.lit(str(error)).alias("Error"),
             )
-            audit = audit.withColumn("_error", F.lit(str(error)[:500]))
-        audits.append(audit.select("Table_Name", "Shop_ID", "_period", "Read", "Loaded", "Rejected", "Status"))
+        audits.append(audit)
     out = audits[0]
     for a in audits[1:]:
         out = out.unionByName(a)
-    return out
+    out = out.checkpoint(eager=True)
+    replace_partitions(out, f"{out_root}/{AUDIT_TABLE}", ["_period"])
+    return out.select(*AUDIT_COLUMNS)
 
 
-def _write_loaded(df: DataFrame, audit: DataFrame, contract: Contract | None, job: TableJob, path: str) -> None:
-    """Writes the accepted rows of loaded (shop, period) pairs, replacing only the
-    periods being loaded."""
-    loaded = audit.where(F.col("Status") == LOADED).select("Shop_ID", "_period")
-    rows = df.withColumn("_load_period", _period_of(df, job.period_col))
-    rows = rows.where(~F.col("_rejected")).join(
-        loaded.withColumnRenamed("_period", "_load_period"), ["Shop_ID", "_load_period"], "left_semi"
+def _audit(grid: DataFrame, counts: DataFrame, table: str, budget: int) -> DataFrame:
+    """One row per shop and period with what was read, rejected and loaded."""
+    nothing = F.lit(0).cast("bigint")
+    status = (
+        F.when(F.col("Read") == 0, F.lit(NO_INPUT)).when(F.col("Rejected") > budget, F.lit(FAILED)).otherwise(F.lit(LOADED))
+    )
+    audit = grid.join(counts, ["Shop_ID", "_period"], "left").select(
+        F.lit(table).alias("Table_Name"), "Shop_ID", "_period",
+        F.coalesce("Read", nothing).alias("Read"), F.coalesce("Rejected", nothing).alias("Rejected"),
     )
-    replace_partitions(rows.drop("_errors", "_rejected"), path, ["_load_period"])
+    loaded = F.when(F.col("Status") == LOADED, F.col("Read") - F.col("Rejected")).otherwise(nothing)
+    return audit.withColumn("Status", status).withColumn("Loaded", loaded).select(*AUDIT_COLUMNS, F.lit(None).cast("string").alias("Error"))
+
+
+def _write_loaded(df: DataFrame, audit: DataFrame, period_col: str, path: str) -> None:
+    """Replaces the loaded shops' rows of the audited periods in the table at ``path``,
+    which is partitioned by ``period_col``; all other rows stay."""
+    spark = df.sparkSession
+    pairs = audit.where(F.col("Status") == LOADED).select("Shop_ID", F.col("_period").alias("_month"))
+    months = [r._month for r in pairs.select("_month").distinct().collect()]
+    if not months:
+        return
+
+    def with_month(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_month", _period_of(rows, period_col))
+
+    accepted = df.where(~F.col("_rejected")).drop("_errors", "_rejected")
+    rows = with_month(accepted).join(pairs, ["Shop_ID", "_month"], "left_semi").select(*accepted.columns)
+    held, emptied = read_or_none(spark, path), []
+    if held is not None:
+        held = with_month(held).where(F.col("_month").isin(months))
+        others = held.join(pairs, ["Shop_ID", "_month"], "left_anti").select(*accepted.columns)
+        # Read in full before their partitions are replaced.
+        rows = rows.unionByName(others).checkpoint(eager=True)
+        emptied = held.select(period_col).distinct().join(rows.select(period_col).distinct(), period_col, "left_anti").collect()
+    replace_partitions(rows, path, [period_col])
+    for row in emptied:
+        rows.drop(period_col).limit(0).write.mode("overwrite").parquet(f"{path}/{period_col}={row[0]}")
 
 
 def load_period_job(spark: SparkSession, root: str) -> DataFrame:

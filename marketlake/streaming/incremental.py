@@ -15,9 +15,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
-from marketlake.load.tables import replace_partitions
+from marketlake.load.tables import read_or_none, replace_partitions
 
 BUCKETS = 64
 
@@ -27,13 +26,6 @@ def bucket_of(*cols: str, buckets: int = BUCKETS) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets)).cast("int")
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def append_new(
     spark: SparkSession,
     rows: DataFrame,

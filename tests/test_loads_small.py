@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.cells import date_quarantined
+from marketlake.load.monthly import FAILED, LOADED, NO_INPUT, _write_loaded
 from marketlake.load.staged import parsed
 from marketlake.plans import insights, models
 from marketlake.streaming.jobs import incremental_load
@@ -44,6 +45,27 @@ def test_restaged_file_without_accepted_lines_leaves_no_rows(spark, tmp_path):
     assert stage(3, "no json") == []
 
 
+@pytest.mark.parametrize("column", ["_period", "Date"])
+def test_rerun_replaces_loaded_shops_and_keeps_failed_ones(spark, tmp_path, column):
+    # Made-up rows; a letter names the run that wrote them.
+    path, march, april = str(tmp_path / "t"), dt.date(2024, 3, 1), dt.date(2024, 4, 1)
+
+    def load(rows: list, statuses: list) -> list:
+        df = spark.createDataFrame(rows, f"Shop_ID string, {column} date, v string, _rejected boolean").withColumn("_errors", F.lit(""))
+        _write_loaded(df, spark.createDataFrame(statuses, "Shop_ID string, _period date, Status string"), column, path)
+        return sorted((r.Shop_ID, r[column].month, r.v) for r in spark.read.parquet(path).collect())
+
+    first = [("A", march, "a", False), ("B", march, "a", False), ("B", march, "bad", True), ("A", april, "a", False)]
+    assert load(first, [("A", march, LOADED), ("B", march, LOADED), ("A", april, LOADED)]) == [
+        ("A", 3, "a"), ("A", 4, "a"), ("B", 3, "a")]
+    # B fails: its earlier rows stay, A's are replaced.
+    again = [("A", march, "b", False), ("B", march, "b", False)]
+    assert load(again, [("A", march, LOADED), ("B", march, FAILED)]) == [("A", 3, "b"), ("A", 4, "a"), ("B", 3, "a")]
+    assert load(again, [("A", march, FAILED), ("B", march, NO_INPUT)]) == [("A", 3, "b"), ("A", 4, "a"), ("B", 3, "a")]
+    # All rows of a loaded month were rejected: nothing of it is left.
+    assert load([("A", april, "c", True)], [("A", april, LOADED)]) == [("A", 3, "b"), ("B", 3, "a")]
+
+
 def test_ad_spend_is_summed_exactly(spark):
     fees = spark.createDataFrame([("S", "Ads spend", -0.1), ("S", "Ads spend", -0.2), ("T", "Bonus", 1.0)], "Shop_ID string, Ads_Credit_Type string, Amount double")
     sales = spark.createDataFrame([], "Shop_ID string, Channel string, Date date, Sales decimal(18,2)")

@@ -114,11 +114,11 @@ def test_load_period_rerun_replaces_only_that_period(spark, small):
     march = audit[("Shopee_Order", "2024-03-01")]
     assert march.Status == "loaded" and march.Loaded == march.Read - march.Rejected
     table = f"{out}/Shopee_Order"
-    before = spark.read.parquet(table).groupBy("_load_period").count().collect()
+    before = spark.read.parquet(table).groupBy("_period").count().collect()
     monthly.load_period(spark, medium, periods=["2024-04-01"], out_root=out)
-    after = spark.read.parquet(table).groupBy("_load_period").count().collect()
+    after = spark.read.parquet(table).groupBy("_period").count().collect()
     assert sorted(before) == sorted(after)
-    assert {r._load_period.isoformat(): r["count"] for r in after}["2024-03-01"] == march.Loaded
+    assert {r._period.isoformat(): r["count"] for r in after}["2024-03-01"] == march.Loaded
 
 
 def test_approximate_queries_within_bounds(spark, medium):

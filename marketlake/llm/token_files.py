@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm.common import corpus_table
+from marketlake.llm.common import corpus_table, small_or_shuffled, stored
 from marketlake.session import run_folder
 
 #: Ids in a block, unless one document has more.
@@ -110,15 +111,22 @@ class TextEncoder:
         return out
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The process's encoder, with the words that it has met in earlier tasks."""
+    return TextEncoder(definition)
+
+
 def _block(part: int, block: int, docs: list[tuple[int | None, np.ndarray]]) -> dict:
     ids = np.concatenate([x for _, x in docs])
-    distinct, where, counts = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-counts, kind="stable")
-    rank = np.empty(len(order), np.uint32)
-    rank[order] = np.arange(len(order))
-    control, data = packed(rank[where])
+    # Ids are below the size of the vocabulary, so that counting them takes no sort.
+    counts = np.bincount(ids)
+    by_rank = np.argsort(-counts, kind="stable")[: np.count_nonzero(counts)]
+    rank = np.zeros(len(counts), np.uint32)
+    rank[by_rank] = np.arange(len(by_rank))
+    control, data = packed(rank[ids])
     return {"part": part, "block": block, "n_ids": len(ids), "doc_ids": [i for i, _ in docs], "doc_sizes": [len(x) for _, x in docs],
-            "ids_by_rank": distinct[order].astype("<u4").tobytes(), "control": control, "data": data}
+            "ids_by_rank": by_rank.astype("<u4").tobytes(), "control": control, "data": data}
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -> None:
@@ -131,7 +139,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, block, held, size = TextEncoder(definition.value), TaskContext.get().partitionId(), 0, [], 0
+        encoder, part, block, held, size = text_encoder(definition.value), TaskContext.get().partitionId(), 0, [], 0
         end = np.array([end_id], np.uint32)
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -158,8 +166,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = sizes.groupBy("part").agg(F.sum("n_ids").alias("n")).select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
     within = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    # Joined to the packed blocks, a few numbers each, so that no decoded ids are shuffled.
     firsts = sizes.withColumn("inside", F.coalesce(F.sum("n_ids").over(within), F.lit(0))).join(parts, "part").select(
         "part", "block", (F.col("before") + F.col("inside")).alias("first"))
+    blocks = blocks.join(small_or_shuffled(stored(firsts, "token_block_starts")), ["part", "block"])
 
     def documents(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -167,13 +177,12 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                 ids = np.frombuffer(row.ids_by_rank, "<u4")[unpacked(row.control, row.data, row.n_ids)]
                 ends = np.cumsum(row.doc_sizes)
                 yield pd.DataFrame({
-                    "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64"), "part": row.part, "block": row.block,
-                    "start": ends - row.doc_sizes, "n_tokens": row.doc_sizes,
+                    "doc_id": pd.array([None if pd.isna(x) else int(x) for x in row.doc_ids], "Int64"),
+                    "start": row.first + ends - row.doc_sizes, "n_tokens": row.doc_sizes,
                     "ids": [ids[e - n : e].tobytes() for e, n in zip(ends, row.doc_sizes, strict=True)],
                 })
 
-    read = blocks.mapInPandas(documents, "doc_id bigint, part int, block int, start bigint, n_tokens bigint, ids binary")
-    return read.join(firsts, ["part", "block"]).select("doc_id", (F.col("first") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return blocks.mapInPandas(documents, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
 
 
 def token_files_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -95,6 +95,28 @@ def test_near_duplicates_share_a_class(docs, nothing):
     assert near_duplicates.one_of_each_class(nothing).count() == 0
 
 
+def test_near_copies_in_a_large_family_match_brute_force(spark):
+    """Form letters that are 0.75 alike; every tenth has a copy at 0.82, and some differ in one word."""
+    form, texts = sentence(1000, 124), []
+    for i in range(400):
+        own = sentence(2000 + i, 20)
+        texts.append(f"{form} {own}")
+        if i % 10 == 0:
+            texts.append(f"{form} {' '.join(own.split()[:6])} {sentence(3000 + i, 14)}")
+    texts += [f"{sentence(4000, 60)} w{i} {sentence(4001, 60)}" for i in range(300)]
+    sets = [near_duplicates.shingles(text) for text in texts]
+    links, root = [0] * len(texts), list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for k in range(i):
+            both = len(one & sets[k])
+            if both >= 0.8 * (len(one) + len(sets[k]) - both):
+                links[i], links[k] = links[i] + 1, links[k] + 1
+                root = [min(root[i], root[k]) if r in (root[i], root[k]) else r for r in root]
+    rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "_near_id long, text string")).collect()
+    found = {r._near_id: r for r in rows}
+    assert [found[i].class_id for i in range(len(texts))] == root
+
+
 def test_similarity_levels_reach_the_recall():
     shortest = near_duplicates.prefix_lengths(0.8, 0.999)[0]
     assert 1 - (1 - 0.8**shortest) ** near_duplicates.TREES >= 0.999

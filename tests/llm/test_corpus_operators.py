@@ -115,6 +115,7 @@ def test_near_copies_in_a_large_family_match_brute_force(spark):
     rows = near_duplicates.near_duplicate_classes(spark.createDataFrame(list(enumerate(texts)), "_near_id long, text string")).collect()
     found = {r._near_id: r for r in rows}
     assert [found[i].class_id for i in range(len(texts))] == root
+    assert [found[i].n_links for i in range(len(texts))] == links
 
 
 def test_similarity_levels_reach_the_recall():

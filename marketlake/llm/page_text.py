@@ -108,7 +108,7 @@ def host_templates(pages: DataFrame) -> DataFrame:
             rows = []
             for host, page, html in batch.itertuples(index=False):
                 found = Counter({0: 1})
-                found.update(_token(path, text) for path, text, article, aside, _ in texts_of(html) if not (article or aside or text.isspace()))
+                found.update(_token(path, text) for path, text, article, aside, _ in texts_of(html or "") if not (article or aside or text.isspace()))
                 rows.extend((host, page, token, n) for token, n in found.items())
             yield pd.DataFrame(rows, columns=["host", "page", "token", "n"])
 

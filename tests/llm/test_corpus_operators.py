@@ -159,9 +159,9 @@ def test_page_text_leaves_out_what_is_not_the_article(spark):
     # Made-up page.
     page = ("<html><head><title>t</title></head><body><nav>Menu</nav><div class='ad'>Buy</div><article><h1>A &amp; B</h1><p><b>One\n two<br>three"
             "<p>Four<script>x='</p>'</script><div class=comments>Nice!</div></article><footer>f</footer>")
-    rows = spark.createDataFrame([(1, "https://h.example/1", page), (2, None, None), (3, "bad url", ""), (4, "http://h.example", "<p>plain")], "page_id long, url string, html string")
+    rows = spark.createDataFrame([(1, "https://h.example/1", page), (2, None, None), (3, "bad url", ""), (4, "http://h.example", "<p>plain"), (5, "https://h.example/5", None)], "page_id long, url string, html string")
     texts = {r.page_id: r.text for r in page_text.page_texts(rows).collect()}
-    assert texts == {1: "A & B\nOne two three\nFour", 2: "", 3: "", 4: "plain"}
+    assert texts == {1: "A & B\nOne two three\nFour", 2: "", 3: "", 4: "plain", 5: ""}
 
 
 def test_pseudonyms_keep_format_and_links(spark, docs):

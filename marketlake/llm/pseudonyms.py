@@ -19,11 +19,14 @@ EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 YEAR_FIRST = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w]|-\d)"
 DAY_FIRST = r"(?<![\w/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(?![\w/])"
-PHONE = r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?\d{2,4}){2,3}(?!\d)"
 SOCIAL = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
+GROUPED_CARD = r"\d{4}(?:(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})(?![ -]?\d)"
+#: A telephone number ends before digits that begin another value.
+PHONE = (r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?(?!"
+         + "|".join([ADDRESS, YEAR_FIRST, DAY_FIRST, SOCIAL, GROUPED_CARD]) + r")\d{2,4}){2,3}(?!\d)")
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
-SECRET = r"""(?<=(?:token|secret|password|key) ?[=:] ?["'])[A-Za-z0-9_-]{16,}"""
+SECRET = r"""(?<=(?i:token|secret|password|key) ?[=:] ?["'])[A-Za-z0-9_-]{16,}"""
 VALUE = "|".join([EMAIL, ADDRESS, YEAR_FIRST, DAY_FIRST, PHONE, SOCIAL, CARD, ACCESS_KEY, SECRET])
 #: Dates move within 250 * 292 days from here, until November 2099.
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 250, 292

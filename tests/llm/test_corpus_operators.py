@@ -177,6 +177,17 @@ def test_pseudonyms_keep_format_and_links(spark, docs):
     assert rows[2].text.replace(" ", "") == card and rows[3].text is None
 
 
+def test_pseudonyms_cover_secrets_in_capitals_and_values_after_a_number(spark):
+    # Made-up personal data and secrets.
+    number, secret = "+1 (826) 555-4081", "Zk3v9QpLw8sTn2Xc"
+    after = ["190.137.223.204", "1984-02-29", "29/02/1984", "123-45-6789", "4111 1111 1111 1111", "and more"]
+    texts = [f"{number} {value}" for value in after] + [f'{word}="{secret}"' for word in ("TOKEN", "Password", "key")]
+    rows = pseudonyms.with_pseudonyms(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "k").collect()
+    new = [r.text for r in sorted(rows, key=lambda r: r.doc_id)]
+    assert [r.n_replaced for r in sorted(rows, key=lambda r: r.doc_id)] == [2] * 5 + [1] * 4
+    assert len({text[: len(number)] for text in new[:6]}) == 1 and not any(secret in text for text in new)
+
+
 def test_toxic_words_are_found_with_other_endings_and_spacing():
     # Made-up insults in made-up sentences.
     clean = [sentence(i, 60) for i in range(60)]

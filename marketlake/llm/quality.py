@@ -2,8 +2,8 @@
 
 Each text becomes a histogram of character classes and one of common words.  References are the
 pooled histograms of all texts, per language, that pass the base rules.  A text whose
-Jensen-Shannon distance to every reference is too large is rejected; short texts are not judged
-by it, since their histograms say little.
+Jensen-Shannon distance to every reference is too large is rejected.  Short texts are not judged
+by it, since their histograms say little, nor texts whose own language has no reference.
 """
 
 from __future__ import annotations
@@ -126,14 +126,14 @@ def references(rows: DataFrame) -> DataFrame:
     for name in ("characters", "words"):
         total = F.aggregate(name, F.lit(0.0), lambda s, x: s + x)
         per_language = per_language.withColumn(name, _shares(F.col(name), total))
-    return per_language.agg(F.collect_list(F.struct("characters", "words")).alias(REFERENCES))
+    return per_language.agg(F.collect_list(F.struct("lang", "characters", "words")).alias(REFERENCES))
 
 
 def judged(measures: DataFrame) -> DataFrame:
     """The rows of ``measured`` with distances instead of histograms, and ``kept``.
 
     ``character_distance`` and ``word_distance`` are those of the nearest language.  They are
-    null where no language has a reference, and then do not count."""
+    null where no language has a reference, and count only for texts whose ``lang`` has one."""
     rows = stored(measures, "quality_measures")
     together = rows.join(F.broadcast(references(rows)))
     for name in ("characters", "words"):
@@ -146,7 +146,8 @@ def judged(measures: DataFrame) -> DataFrame:
 
     near = {"character_distance": nearest("characters"), "word_distance": nearest("words")}
     unlike = (F.col("character_distance") > MOST_CHARACTER_DISTANCE) | (F.col("word_distance") > MOST_WORD_DISTANCE)
-    unlike = (F.col("n_words") >= LEAST_WORDS) & F.coalesce(unlike, F.lit(False))
+    known = F.exists(REFERENCES, lambda r: r["lang"] == F.col("lang"))
+    unlike = (F.col("n_words") >= LEAST_WORDS) & F.coalesce(known & unlike, F.lit(False))
     return together.withColumns(near).withColumn("kept", ~F.col("base_failed") & ~unlike).drop(
         HISTOGRAMS, REFERENCES, "_quality_characters_share", "_quality_words_share")
 
@@ -155,7 +156,7 @@ MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words
 
 
 def good_documents(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that fail the base rules or are unlike any language.
+    """``docs`` without those that fail the base rules or are unlike any language though their own is known.
 
     Needs ``text`` and ``lang`` and keeps the columns of ``docs``, nulls included; repeated rows
     are judged alike, and an empty table stays empty."""

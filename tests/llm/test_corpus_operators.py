@@ -135,6 +135,14 @@ def test_repeated_words_match_brute_force(spark, docs, nothing):
     assert quality.good_documents(nothing).count() == 0
 
 
+def test_texts_of_a_language_without_reference_are_judged_by_the_base_rules(spark):
+    # Made-up texts; only the English ones hold common words.
+    english = [(i, " ".join(f"{a} {b}" for a, b in zip(sentence(i, 120).split(), ["the", "of", "and", "to", "in"] * 24)), "en") for i in range(20)]
+    rows = [*english, (20, sentence(20, 150), "fi"), (21, sentence(21, 150), "en"), (22, sentence(22, 150), None), (23, "too short", "fi")]
+    kept = quality.good_documents(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in kept} == {*range(20), 20, 22}
+
+
 def test_values_survive_packing():
     values = np.array([0, 1, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1, 7], np.uint32)
     for count in range(len(values) + 1):

@@ -16,7 +16,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.load.tables import read_or_none, replace_partitions
+from marketlake.load.tables import hadoop_fs, read_or_none, replace_partitions
+from marketlake.sources.raw import read_table, table_path
 
 BUCKETS = 64
 
@@ -84,9 +85,14 @@ def run_available(
         raise query.exception()
 
 
-def file_stream(spark: SparkSession, folder: str, glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """A Parquet file stream over ``folder`` limited to files matching ``glob``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
+    """A file stream of the table ``name`` under ``root``.  A table stored as a folder
+    streams its files; a table stored as one file streams that name within its folder."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(read_table(spark, root, name).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    fs, p, _ = hadoop_fs(spark, path)
+    if fs.getFileStatus(p).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())

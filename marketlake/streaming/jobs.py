@@ -14,29 +14,14 @@ from pyspark.sql import functions as F
 
 from marketlake.load import staged
 from marketlake.load.contracts import load_contracts
-from marketlake.load.tables import hadoop_fs
 from marketlake.plans import chats, sales
 from marketlake.session import run_folder
-from marketlake.sources.raw import read_table, table_path
-from marketlake.streaming.incremental import append_new, bucket_of, refresh_partitions, run_available
+from marketlake.sources.raw import read_table
+from marketlake.streaming.incremental import append_new, bucket_of, refresh_partitions, run_available, table_stream
 
 DAILY_SALES_COLUMNS = ["Shop_ID", "Channel", "Date", "Orders", "Units", "Sales"]
 
 
-def _stream(spark: SparkSession, root: str, name: str, max_files: int | None) -> DataFrame:
-    """A file stream of one landed table.  A table stored as a folder streams its
-    files; a table stored as one file streams that name within its folder."""
-    path = table_path(root, name)
-    schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    fs, p, _ = hadoop_fs(spark, path)
-    if fs.getFileStatus(p).isDirectory():
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
-
-
 def _daily_sales(history: DataFrame) -> DataFrame:
     return history.groupBy("Shop_ID", "Channel", "Date").agg(
         F.count_distinct("Order_ID").alias("Orders"),
@@ -54,9 +39,9 @@ def streaming_daily_sales(
     work = work or run_folder(spark, "streaming_daily_sales")
     history, result = f"{work}/sold_lines", f"{work}/daily_sales"
     lines = (
-        sales.shopee_lines(_stream(spark, root, "shop_order_lines", max_files), dedupe=False)
-        .unionByName(sales.tiktok_lines(_stream(spark, root, "tiktok_order_lines", max_files), dedupe=False))
-        .unionByName(sales.lazada_lines(_stream(spark, root, "unit_orders", max_files)))
+        sales.shopee_lines(table_stream(spark, root, "shop_order_lines", max_files), dedupe=False)
+        .unionByName(sales.tiktok_lines(table_stream(spark, root, "tiktok_order_lines", max_files), dedupe=False))
+        .unionByName(sales.lazada_lines(table_stream(spark, root, "unit_orders", max_files)))
     )
     sold = sales.sold_lines(lines).select(
         "Shop_ID", "Channel", "Order_ID", F.to_date("Created").alias("Date"), "Units", "Sales", "_file", "_row"
@@ -83,7 +68,7 @@ def streaming_reply_sla(spark: SparkSession, root: str, work: str | None = None,
     """Daily reply service levels per shop, kept current as chat exports arrive."""
     work = work or run_folder(spark, "streaming_reply_sla")
     history, result = f"{work}/chats", f"{work}/reply_sla"
-    rows = chats.chat_rows(_stream(spark, root, "chat_replies", max_files), dedupe=False)
+    rows = chats.chat_rows(table_stream(spark, root, "chat_replies", max_files), dedupe=False)
     rows = rows.where(F.col("Responded_Timestamp").isNotNull()).select(
         "Shop_ID", F.col("Responded_Timestamp").alias("Responded_Date"), "Responded_Timestamp_Time",
         "Reply_Minutes", "_file", "_row",
@@ -123,7 +108,7 @@ def streaming_staging_log(spark: SparkSession, root: str, work: str | None = Non
     the buckets of the files it brought."""
     work = work or run_folder(spark, "streaming_staging_log")
     history, result = f"{work}/stagings", f"{work}/staging_log"
-    rows = _stream(spark, root, "staged_lines", max_files).select(
+    rows = table_stream(spark, root, "staged_lines", max_files).select(
         "source_file", "staged_at", "line_no", bucket_of("source_file").alias("_bucket")
     )
 
@@ -150,7 +135,7 @@ def incremental_load(spark: SparkSession, root: str, work: str | None = None, ma
     history, result = f"{work}/staged", f"{work}/loaded"
     table_contracts = read_table(spark, root, "table_contracts")
     contracts = load_contracts(table_contracts)
-    rows = _stream(spark, root, "staged_lines", max_files).withColumn("_bucket", bucket_of("source_file"))
+    rows = table_stream(spark, root, "staged_lines", max_files).withColumn("_bucket", bucket_of("source_file"))
 
     def compute(h: DataFrame) -> DataFrame:
         judged = staged.judge(h.drop("_bucket"), contracts, table_contracts)

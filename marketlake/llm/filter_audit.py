@@ -1,7 +1,7 @@
 """How quality filters overlap: what each removes, alone and after others, in every order.
 
 Whether a document is a copy of an earlier one can only be told for good once all are read.  So the
-documents are read as a stream, and every text keeps its smallest document id so far in keyed state.
+documents are read as a stream, and keyed state has every text's smallest document id so far.
 When a smaller id arrives, the count made for the one held before is taken back and made anew with
 the copy filter failed.  Each micro-batch adds such changes, positive and negative, to the counts per
 part and set of failed filters; they are right after every batch, whatever order the files came in.
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections import Counter
 from collections.abc import Iterator
 from itertools import permutations
 
@@ -30,11 +31,13 @@ FILTERS = {"A": 1, "B": 2, "C": 4, "D": 8, "E": 16}
 COPY = FILTERS["E"]
 UPPER, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 FILES_PER_BATCH = 1000
+#: Python is called once for each state, so that one state for each text would take many times as long.
+TEXTS_PER_STATE = 250
 #: Stands for a null document id, so that such rows come first.
 NO_ID = -(1 << 63)
-JUDGED = "doc_id bigint, part string, failed int, text_key binary"
+JUDGED = "doc_id bigint, part string, failed int, text_key string"
 #: Documents of one text in one part that failed the same filters; ``first`` if none here has a smaller id.
-GROUPED = "text_key binary, part string, failed int, good boolean, toxic boolean, first boolean, doc_id bigint, n bigint"
+GROUPED = "text_key string, part string, failed int, good boolean, toxic boolean, first boolean, doc_id bigint, n bigint"
 CHANGES = "part string, failed int, good boolean, toxic boolean, n bigint"
 ORDERS = "array<struct<filter_order:string,step:int,bit:int,earlier:int>>"
 
@@ -54,7 +57,7 @@ def failed_filters(text: str | None) -> int:
 def _judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         batch["failed"] = [failed_filters(t) for t in batch["text"]]
-        batch["text_key"] = [hashlib.blake2b((t or "").encode("utf-8", "surrogatepass"), digest_size=16).digest() for t in batch["text"]]
+        batch["text_key"] = [hashlib.blake2b((t or "").encode("utf-8", "surrogatepass"), digest_size=16).hexdigest() for t in batch["text"]]
         yield batch[["doc_id", "part", "failed", "text_key"]]
 
 
@@ -67,36 +70,37 @@ def _grouped(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _changes(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What new rows of one text change in the counts.  The state holds the text's smallest id, and
-    the counts made for it as JSON (one, but for repeated rows)."""
-    held_id, held = state.get if state.exists else (None, "[]")
-    held, arrived = json.loads(held), [tuple(row) for batch in batches for row in batch[[
-        "first", "doc_id", "part", "failed", "good", "toxic", "n"]].itertuples(index=False)]
-    least = min(row[1] for row in arrived if row[0])
-    out = []
-    if held_id is not None and held_id <= least:
-        least = held_id
-    else:
-        for part, failed, good, toxic, n in held:
-            out += [(part, failed, good, toxic, -n), (part, failed | COPY, good, toxic, n)]
-        held = []
-    for first, doc, part, failed, good, toxic, n in arrived:
-        if first and doc == least:
-            held.append((part, int(failed), bool(good), bool(toxic), int(n)))
-            out.append((part, failed, good, toxic, n))
+    """What new rows change in the counts.  The state holds, as JSON, the smallest id of each text and
+    the counts made for it (one, but for repeated rows)."""
+    texts = json.loads(state.get[0]) if state.exists else {}
+    columns = ["text_key", "first", "doc_id", "part", "failed", "good", "toxic", "n"]
+    arrived = [row for batch in batches for row in zip(*(batch[c].tolist() for c in columns), strict=True)]
+    changes: Counter[tuple] = Counter()
+    for text, first, doc, *_ in arrived:
+        if first and (text not in texts or doc < texts[text][0]):
+            for part, failed, good, toxic, n in texts.get(text, (doc, []))[1]:
+                changes[part, failed, good, toxic] -= n
+                changes[part, failed | COPY, good, toxic] += n
+            texts[text] = doc, []
+    for text, first, doc, part, failed, good, toxic, n in arrived:
+        if first and doc == texts[text][0]:
+            texts[text][1].append((part, failed, good, toxic, n))
+            changes[part, failed, good, toxic] += n
         else:
-            out.append((part, failed | COPY, good, toxic, n))
-    state.update((int(least), json.dumps(held)))
-    yield pd.DataFrame(out, columns=["part", "failed", "good", "toxic", "n"])
+            changes[part, failed | COPY, good, toxic] += n
+    state.update((json.dumps(texts),))
+    yield pd.DataFrame([(*cell, n) for cell, n in changes.items() if n], columns=["part", "failed", "good", "toxic", "n"])
 
 
-def update_counts(docs: DataFrame, labels: DataFrame, work: str) -> DataFrame:
+def update_counts(docs: DataFrame, labels: DataFrame, work: str, states: int) -> DataFrame:
     """Read what has arrived in the stream ``docs`` and return the counts over all that ever did.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``, ``labels`` has ``doc_id``, ``quality`` and
     ``toxic``.  Progress, state and changes are kept under ``work``: a run that was stopped goes on
-    where it was, and one without new files changes nothing.  Distinct texts are held in the session's
-    state store; choose the RocksDB one for corpora whose keys exceed the executors' memory."""
+    where it was, and one without new files changes nothing.  The texts are dealt to ``states`` keyed
+    states by their checksums; one state should hold some hundred texts, and their number stays the
+    same as long as ``work`` is used.  They live in the session's state store; choose the RocksDB one
+    for corpora whose checksums exceed the executors' memory."""
     known = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     part = F.coalesce("source", F.lit("")).alias("part")
     judged = docs.select("doc_id", "text", part).mapInPandas(_judged, JUDGED)
@@ -104,8 +108,9 @@ def update_counts(docs: DataFrame, labels: DataFrame, work: str) -> DataFrame:
     labelled = judged.join(known, "doc_id", "left").select(
         F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "part", "failed", "text_key",
         F.coalesce("good", no).alias("good"), F.coalesce("toxic", no).alias("toxic"))
-    changes = labelled.mapInPandas(_grouped, GROUPED).groupBy("text_key").applyInPandasWithState(
-        _changes, CHANGES, "least bigint, held string", "append", GroupStateTimeout.NoTimeout)
+    grouped = labelled.mapInPandas(_grouped, GROUPED).withColumn("state", F.pmod(F.xxhash64("text_key"), F.lit(states)))
+    changes = grouped.groupBy("state").applyInPandasWithState(
+        _changes, CHANGES, "texts string", "append", GroupStateTimeout.NoTimeout)
     query = changes.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{work}/progress").trigger(
         availableNow=True).start(f"{work}/changes")
     query.awaitTermination()
@@ -142,5 +147,6 @@ def audit(counts: DataFrame) -> DataFrame:
 def filter_audit_job(spark: SparkSession, root: str) -> DataFrame:
     """The audit over all documents.  Null texts are empty, null sources the part without a name; rows
     repeated with one id are no copies of each other; a null id comes before all others."""
+    states = corpus_table(spark, root, "documents").count() // TEXTS_PER_STATE + 1
     docs = table_stream(spark, root, "documents", FILES_PER_BATCH)
-    return audit(update_counts(docs, corpus_table(spark, root, "labels"), run_folder(spark, "filter_audit")))
+    return audit(update_counts(docs, corpus_table(spark, root, "labels"), run_folder(spark, "filter_audit"), states))

@@ -59,15 +59,15 @@ def test_audit_matches_plain_counting_in_any_order_of_arrival(spark, tmp_path, l
     arriving = rows()[::-1] if latest_first else rows()
     for first in range(0, len(arriving), 4):
         spark.createDataFrame(arriving[first : first + 4], SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
-        counts = filter_audit.update_counts(table_stream(spark, str(tmp_path), "documents", 1), labels, f"{tmp_path}/work")
+        counts = filter_audit.update_counts(table_stream(spark, str(tmp_path), "documents", 1), labels, f"{tmp_path}/work", states=3)
     found = result(counts)
     assert found == expected(known)
     # Another run without new files changes nothing.
-    again = filter_audit.update_counts(table_stream(spark, str(tmp_path), "documents", 1), labels, f"{tmp_path}/work")
+    again = filter_audit.update_counts(table_stream(spark, str(tmp_path), "documents", 1), labels, f"{tmp_path}/work", states=3)
     assert result(again) == found
 
 
 def test_no_documents_no_parts(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
-    assert filter_audit.audit(filter_audit.update_counts(table_stream(spark, str(tmp_path), "documents"), labels, f"{tmp_path}/work")).count() == 0
+    assert filter_audit.audit(filter_audit.update_counts(table_stream(spark, str(tmp_path), "documents"), labels, f"{tmp_path}/work", states=3)).count() == 0

@@ -15,6 +15,7 @@ tokens can be decoded, or found in the text, alone.
 from __future__ import annotations
 
 import base64
+import hashlib
 import heapq
 import os
 import unicodedata
@@ -23,6 +24,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -232,23 +234,31 @@ def _stretches(texts: list[str]) -> Iterator[slice]:
         yield slice(first, len(texts))
 
 
+def _rank_lines(spark: SparkSession, rank_file: str) -> Broadcast[str]:
+    with open(rank_file, encoding="ascii") as file:
+        return spark.sparkContext.broadcast(file.read())
+
+
+def _encoded(batches: Iterator[pd.DataFrame], codec: TokenCodec) -> Iterator[tuple[np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Some document ids and their texts' tokens at a time."""
+    for batch in batches:
+        docs, texts = batch["doc_id"].astype("Int64").to_numpy(object, na_value=None), [t or "" for t in batch["text"]]
+        for some in _stretches(texts):
+            yield docs[some], list(codec.encode(texts[some]))
+
+
 def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
     """``doc_id`` of each row of ``docs`` with its ``token_ids`` and ``token_ends``.
 
     Both are little-endian unsigned 32-bit integers: the ids, and where in the text's UTF-8 bytes
     each token ends.  Null and empty texts have none.  Equal rows stay equal rows, and other columns
     are not read."""
-    with open(rank_file, encoding="ascii") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    ranks = _rank_lines(docs.sparkSession, rank_file)
 
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = token_codec(ranks.value)
-        for batch in batches:
-            texts = [t or "" for t in batch["text"]]
-            for some in _stretches(texts):
-                found = [(ids.astype("<u4").tobytes(), ends.astype("<u4").tobytes()) for ids, ends in codec.encode(texts[some])]
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[some].astype("Int64").to_numpy(object, na_value=None),
-                                    "token_ids": [a for a, _ in found], "token_ends": [b for _, b in found]})
+        for ids, found in _encoded(batches, token_codec(ranks.value)):
+            yield pd.DataFrame({"doc_id": ids, "token_ids": [a.astype("<u4").tobytes() for a, _ in found],
+                                "token_ends": [b.astype("<u4").tobytes() for _, b in found]})
 
     return docs.select("doc_id", "text").mapInPandas(tokens, "doc_id bigint, token_ids binary, token_ends binary")
 
@@ -256,8 +266,7 @@ def encoded(docs: DataFrame, rank_file: str) -> DataFrame:
 def decoded(tokens: DataFrame, rank_file: str) -> DataFrame:
     """``tokens`` (as ``encoded`` returns them, whole or a range of each text's tokens) with their
     ``text_bytes``; a column of that name is replaced."""
-    with open(rank_file, encoding="ascii") as file:
-        ranks = tokens.sparkSession.sparkContext.broadcast(file.read())
+    ranks = _rank_lines(tokens.sparkSession, rank_file)
 
     @F.pandas_udf("binary")
     def text_bytes(ids: pd.Series, ends: pd.Series) -> pd.Series:
@@ -267,10 +276,24 @@ def decoded(tokens: DataFrame, rank_file: str) -> DataFrame:
     return tokens.withColumn("text_bytes", text_bytes("token_ids", "token_ends"))
 
 
+def token_digests(docs: DataFrame, rank_file: str) -> DataFrame:
+    """Encode the texts of ``docs`` and decode them again; return checksums of the ids and the bytes.
+
+    Both happen in one task, so that no tokens are sent between processes."""
+    ranks = _rank_lines(docs.sparkSession, rank_file)
+
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = token_codec(ranks.value)
+        for ids, found in _encoded(batches, codec):
+            yield pd.DataFrame({
+                "doc_id": ids, "n_tokens": [len(a) for a, _ in found],
+                "ids_sha256": [hashlib.sha256(a.astype("<u4").tobytes()).hexdigest() for a, _ in found],
+                "decoded_sha256": [hashlib.sha256(codec.decode(a, b)).hexdigest() for a, b in found],
+            })
+
+    return docs.select("doc_id", "text").mapInPandas(digests, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+
+
 def token_digest_job(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Encode all documents and decode them again; return checksums of the ids and the bytes."""
     ranks = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    return decoded(encoded(corpus_table(spark, root, "documents"), ranks), ranks).select(
-        "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
-        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("text_bytes", 256).alias("decoded_sha256"),
-    )
+    return token_digests(corpus_table(spark, root, "documents"), ranks)

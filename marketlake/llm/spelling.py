@@ -6,7 +6,7 @@ neighbours of the same length and of the next one in the boxes that it can reach
 change.  Only words found there are compared letter by letter.
 
 The upper part of each tree deals the words into cells of about ``CELL`` words.  Its splits are
-fitted on a sample of at most ``SAMPLE`` words; every word is in a cell, and is sent to all cells
+fitted on a sample of some ``SAMPLE`` words; every word is in a cell, and is sent to all cells
 where a neighbour may be, so that the sample changes the sizes of cells, never the result.
 """
 
@@ -31,7 +31,7 @@ FORM_RATIO = 10
 RUNS = re.compile("[A-Za-zÀ-ÿ]{%d,}" % LEAST_LETTERS)
 #: Different words that a task counts before it sends them on.
 HELD_WORDS = 500_000
-CELL, SAMPLE = 50_000, 200_000
+CELL, SAMPLE = 50_000, 100_000
 #: Letter counts per leaf of the tree inside a cell, and bytes compared at once.
 LEAF, BLOCK = 8, 1 << 25
 #: a to z have an axis each; the other letters share six.
@@ -224,7 +224,9 @@ def upper_trees(words: DataFrame) -> dict[int, Tree]:
     """Trees that deal the words of each frequent length into cells."""
     lengths = {r.size: r.n for r in words.groupBy(F.length("word").alias("size")).agg(F.count("*").alias("n")).collect()}
     large = [size for size, n in lengths.items() if n > CELL]
-    some = words.where(F.length("word").isin(large)).orderBy(F.xxhash64("word")).limit(SAMPLE).select("word").toPandas()["word"]
+    share = SAMPLE * 1_000_000 // max(SAMPLE, sum(lengths[size] for size in large))
+    sampled = F.length("word").isin(large) & (F.pmod(F.xxhash64("word"), F.lit(1_000_000)) < share)
+    some = words.where(sampled).select("word").toPandas()["word"]
     sizes = some.str.len()
     return {
         size: Tree(letter_counts(letters_of(some[sizes == size])), max(1, CELL * int((sizes == size).sum()) // lengths[size]))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import random
 
@@ -39,7 +40,10 @@ def test_ids_match_the_reference_encoder_and_decode(spark, rank_file, plain):
     rows = [(i, t, b"x") for i, t in enumerate(texts)] + [(None, "no id", b"x")]
     tokens = byte_pairs.encoded(spark.createDataFrame(rows, "doc_id long, text string, token_ids binary"), rank_file)
     found = {r.doc_id: r for r in byte_pairs.decoded(tokens, rank_file).collect()}
+    digests = {r.doc_id: r for r in byte_pairs.token_digests(spark.createDataFrame(rows, "doc_id long, text string, n binary"), rank_file).collect()}
     for doc, text, _ in rows:
+        assert digests[doc].ids_sha256 == hashlib.sha256(bytes(found[doc].token_ids)).hexdigest()
+        assert digests[doc].decoded_sha256 == hashlib.sha256((text or "").encode()).hexdigest()
         assert np.frombuffer(found[doc].token_ids, "<u4").tolist() == plain.encode_ordinary(text or "")
         assert bytes(found[doc].text_bytes) == (text or "").encode()
 

@@ -131,12 +131,28 @@ def raw_shops_and_months(t: Tables) -> DataFrame:
     return out.distinct()
 
 
+def failed_columns(df: DataFrame, contract: Contract) -> Column:
+    """The declared columns that reject a row, in declared order: REQUIRED and NULL, or read
+    from a cell that did not parse (listed in ``_errors``)."""
+    held = {c.lower(): c for c in df.columns}
+    unparsed = F.split(F.lower("_errors"), ",")
+    failed = []
+    for c in contract.columns:
+        source = held.get(c.name.lower())
+        missing = F.lit(c.required) if source is None else F.lit(c.required) & F.col(f"`{source}`").isNull()
+        failed.append(F.when(missing | F.array_contains(unparsed, c.name.lower()), F.lit(c.name)))
+    return F.array_compact(F.array(*failed))
+
+
 def _with_rejected(df: DataFrame, contract: Contract | None) -> DataFrame:
-    """Adds ``_rejected``: a parse failure or a NULL in a required declared column."""
-    rejected = has_errors()
-    if contract is not None:
-        rejected = rejected | required_nulls(df, contract)
-    return df.withColumn("_rejected", rejected)
+    """Adds ``_failed``, the declared columns that reject the row, and ``_rejected``."""
+    failed = F.array().cast("array<string>") if contract is None else failed_columns(df, contract)
+    df = df.withColumn("_failed", F.when(has_errors() | _required_null(df, contract), failed).otherwise(F.array().cast("array<string>")))
+    return df.withColumn("_rejected", F.size("_failed") > 0)
+
+
+def _required_null(df: DataFrame, contract: Contract | None) -> Column:
+    return F.lit(False) if contract is None else required_nulls(df, contract)
 
 
 def table_counts(df: DataFrame, contract: Contract | None, period_col: str) -> DataFrame:
@@ -188,7 +204,7 @@ def load_period(
             if job.period_col:
                 _write_loaded(df, audit, job.period_col, f"{out_root}/{job.table}")
             else:
-                replace_snapshot(df.where(~F.col("_rejected")).drop("_errors", "_rejected"), f"{out_root}/{job.table}")
+                replace_snapshot(df.where(~F.col("_rejected")).drop("_errors", "_failed", "_rejected"), f"{out_root}/{job.table}")
         except Exception as error:
             nothing = F.lit(0).cast("bigint")
             audit = grid.select(
@@ -230,7 +246,7 @@ def _write_loaded(df: DataFrame, audit: DataFrame, period_col: str, path: str) -
     def with_month(rows: DataFrame) -> DataFrame:
         return rows.withColumn("_month", _period_of(rows, period_col))
 
-    accepted = df.where(~F.col("_rejected")).drop("_errors", "_rejected")
+    accepted = df.where(~F.col("_rejected")).drop("_errors", "_failed", "_rejected")
     rows = with_month(accepted).join(pairs, ["Shop_ID", "_month"], "left_semi").select(*accepted.columns)
     held, emptied = read_or_none(spark, path), []
     if held is not None:
@@ -246,3 +262,38 @@ def _write_loaded(df: DataFrame, audit: DataFrame, period_col: str, path: str) -
 
 def load_period_job(spark: SparkSession, root: str) -> DataFrame:
     return load_period(spark, root)
+
+
+REJECT_COLUMNS = ["Table_Name", "Shop_ID", "_period", "_file", "_row", "Failed_Columns", "Row_Values"]
+
+
+def load_period_rejects(spark: SparkSession, root: str, periods: Sequence[str] | None = None) -> DataFrame:
+    """The rows that the monthly load rejects, with the declared columns that failed and the
+    row's values as JSON.  ``periods`` are ``yyyy-MM-01`` strings; without them, every month
+    that a raw file is named for."""
+    t = Tables(spark, root)
+    contracts = load_contracts(read_table(spark, root, "table_contracts"))
+    seen = raw_shops_and_months(t).where(F.col("_period").isNotNull() & F.col("Shop_ID").isNotNull()).checkpoint(eager=True)
+    months = seen.select("_period").distinct()
+    if periods:
+        months = spark.createDataFrame([(dt.date.fromisoformat(p),) for p in periods], "_period date")
+    parts = []
+    for job in report_jobs():
+        if not job.period_col:
+            continue
+        rows = _with_rejected(job.build(t), contracts.get(job.table)).where("_rejected")
+        values = [F.col(f"`{c}`") for c in rows.columns if not c.startswith("_")]
+        own = [F.col(c) if c in rows.columns else F.lit(None) for c in ("_file", "_row")]
+        parts.append(rows.select(
+            F.lit(job.table).alias("Table_Name"), "Shop_ID", _period_of(rows, job.period_col).alias("_period"),
+            own[0].cast("string").alias("_file"), own[1].cast("bigint").alias("_row"),
+            F.col("_failed").alias("Failed_Columns"), F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("Row_Values"),
+        ).checkpoint(eager=True))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out.join(F.broadcast(months), "_period", "left_semi").select(*REJECT_COLUMNS)
+
+
+def load_period_rejects_job(spark: SparkSession, root: str) -> DataFrame:
+    return load_period_rejects(spark, root)

@@ -43,9 +43,31 @@ def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     w.parquet(path)
 
 
+def _current_version(spark: SparkSession, path: str) -> int:
+    """The version that readers of the snapshot table at ``path`` see; 0 before the first."""
+    fs, folder, _ = hadoop_fs(spark, f"{path}/_current")
+    if not fs.exists(folder):
+        return 0
+    return max((int(s.getPath().getName()) for s in fs.listStatus(folder)), default=0)
+
+
 def replace_snapshot(df: DataFrame, path: str) -> None:
-    """Replaces a whole dimension table."""
-    df.write.mode("overwrite").parquet(path)
+    """Replaces a whole dimension table: writes it as the next version, then points to it.
+
+    The pointer is an empty file named after the version, and the highest one counts.  Readers
+    see the earlier version until then, also when a write fails; ``df`` may be made from it.
+    Earlier versions stay where they are."""
+    spark = df.sparkSession
+    version = _current_version(spark, path) + 1
+    df.write.mode("overwrite").parquet(f"{path}/version={version}")
+    fs, pointer, _ = hadoop_fs(spark, f"{path}/_current/{version}")
+    fs.create(pointer, True).close()
+
+
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame | None:
+    """The current version of the snapshot table at ``path``, or None before its first write."""
+    version = _current_version(spark, path)
+    return spark.read.parquet(f"{path}/version={version}") if version else None
 
 
 def json_safe(df: DataFrame) -> DataFrame:

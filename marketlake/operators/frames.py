@@ -229,9 +229,9 @@ def _parse(t: Typed, raw: Column) -> Column:
 def typed_select(df: DataFrame, fields: Sequence[Typed], keep: Sequence[str] = ()) -> DataFrame:
     """One ``select`` that types every field and adds ``_errors``: the names of
     fields whose non-empty cell did not parse, comma-separated (empty when all
-    parsed).  ``concat_ws`` keeps the check inside generated code, so every parse
-    is evaluated once per row."""
-    outs, errs = [], []
+    parsed).  A cell that feeds several fields fails all of them.  ``concat_ws`` keeps
+    the check inside generated code, so every parse is evaluated once per row."""
+    outs, failures = [], {}
     for t in fields:
         if t.raw is None:
             outs.append(F.lit(None).cast(_spark_type(t.kind)).alias(t.name))
@@ -240,8 +240,11 @@ def typed_select(df: DataFrame, fields: Sequence[Typed], keep: Sequence[str] = (
         value = _parse(t, raw)
         outs.append(value.alias(t.name))
         if t.kind != "text" and t.counts_failure and not t.name.startswith("_"):
-            errs.append(F.when(C.failed(raw, value), F.lit(t.name)))
-    errors = F.concat_ws(",", *errs) if errs else F.lit("")
+            # Fields of one raw column share a key; an expression stands for itself.
+            key = t.raw if isinstance(t.raw, str) else t.name
+            names, failed = failures.get(key, ([], F.lit(False)))
+            failures[key] = [*names, t.name], failed | C.failed(raw, value)
+    errors = F.concat_ws(",", *[F.when(failed, F.lit(",".join(names))) for names, failed in failures.values()]) if failures else F.lit("")
     return df.select(*outs, *[col(k) for k in keep], errors.alias("_errors"))
 
 

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import cells as C
 from marketlake.functions import labels as L
+from marketlake.load.tables import read_snapshot, replace_partitions, replace_snapshot
 from marketlake.operators.frames import Typed, contract_columns, dedupe_by_key, typed_select, union_available
+from marketlake.session import run_folder
 from marketlake.sources import workbooks as W
 from marketlake.sources.raw import read_table
 
@@ -514,8 +516,13 @@ def fulfilment_outbound(sheet_rows: DataFrame) -> DataFrame:
     return typed_select(rec, fields)
 
 
-def fulfilment_outbound_job(spark: SparkSession, root: str) -> DataFrame:
-    return contract_columns(fulfilment_outbound(read_table(spark, root, "sheet_rows")), OUTBOUND_COLUMNS)
+def fulfilment_outbound_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Write the outbound lines to the folder ``table``, replacing the months they are of, and
+    return what it holds."""
+    table = table or run_folder(spark, "Outbound_Vietful")
+    rows = contract_columns(fulfilment_outbound(read_table(spark, root, "sheet_rows")), OUTBOUND_COLUMNS)
+    replace_partitions(rows, table, ["_period"])
+    return spark.read.schema(rows.schema).parquet(table).select(*OUTBOUND_COLUMNS)
 
 
 INVENTORY_SPEC = [
@@ -531,8 +538,16 @@ def inventory_snapshot(sheet_rows: DataFrame) -> DataFrame:
     return typed_select(rec, _fields(INVENTORY_SPEC) + [Typed("Shop_ID", "Shop_ID"), Typed("_file", "_file"), Typed("_row", "_row")])
 
 
-def inventory_snapshot_job(spark: SparkSession, root: str) -> DataFrame:
-    return contract_columns(inventory_snapshot(read_table(spark, root, "sheet_rows")), INVENTORY_COLUMNS)
+def _replaced(rows: DataFrame, table: str | None, name: str) -> DataFrame:
+    """``rows``, read back from the snapshot table that they replaced (a new one unless given)."""
+    table = table or run_folder(rows.sparkSession, name)
+    replace_snapshot(rows, table)
+    return read_snapshot(rows.sparkSession, table)
+
+
+def inventory_snapshot_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    rows = inventory_snapshot(read_table(spark, root, "sheet_rows"))
+    return _replaced(contract_columns(rows, INVENTORY_COLUMNS), table, "Vietful_Inventory")
 
 
 BUNDLE_SPEC = [("Barcode_Combo", "Barcode combo", "text"), ("SKU_Combo", "SKU combo", "text")] + [
@@ -546,8 +561,8 @@ def bundle_dimension(sheet_rows: DataFrame) -> DataFrame:
     return typed_select(rec, _fields(BUNDLE_SPEC) + [Typed("Shop_ID", "Shop_ID"), Typed("_file", "_file"), Typed("_row", "_row")])
 
 
-def bundle_dimension_job(spark: SparkSession, root: str) -> DataFrame:
-    return contract_columns(bundle_dimension(read_table(spark, root, "sheet_rows")), BUNDLE_COLUMNS)
+def bundle_dimension_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    return _replaced(contract_columns(bundle_dimension(read_table(spark, root, "sheet_rows")), BUNDLE_COLUMNS), table, "Dim_Combo")
 
 
 PRODUCT_DIMENSION_COLUMNS = ["Product_Name", "SKU", "Shop_ID"]
@@ -583,15 +598,14 @@ def merge_product_dimension(existing: DataFrame, product_list: DataFrame) -> Dat
     return existing.select(*PRODUCT_DIMENSION_COLUMNS).unionByName(new)
 
 
-def product_dimension_merge_job(spark: SparkSession, root: str) -> DataFrame:
-    """Merges all landed product-list files into a new, empty dimension table."""
-    from marketlake.session import run_folder
-
-    empty = spark.createDataFrame([], "Product_Name string, SKU string, Shop_ID string")
-    merged = merge_product_dimension(empty, product_list_records(read_table(spark, root, "sheet_rows")))
-    path = run_folder(spark, "Dim_Product")
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+def product_dimension_merge_job(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Merges all landed product-list files into the dimension held in the folder ``table``
+    (a new one unless given)."""
+    table = table or run_folder(spark, "Dim_Product")
+    held = read_snapshot(spark, table)
+    if held is None:
+        held = spark.createDataFrame([], "Product_Name string, SKU string, Shop_ID string")
+    return _replaced(merge_product_dimension(held, product_list_records(read_table(spark, root, "sheet_rows"))), table, "Dim_Product")
 
 
 QUARANTINE_COLUMNS = ["Report", "Shop_ID", "_file", "_row", "Date_Text", "Reason"]

@@ -85,6 +85,13 @@ def run_available(
         raise query.exception()
 
 
+def result_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The columns of ``schema`` of the result at ``path``; no rows if nothing arrived yet."""
+    held = read_or_none(spark, path)
+    none = spark.createDataFrame([], schema)
+    return none if held is None else held.select(*none.columns)
+
+
 def table_stream(spark: SparkSession, root: str, name: str, max_files: int | None = None) -> DataFrame:
     """A file stream of the table ``name`` under ``root``.  A table stored as a folder
     streams its files; a table stored as one file streams that name within its folder."""

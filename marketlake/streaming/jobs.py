@@ -12,14 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.load import staged
-from marketlake.load.contracts import load_contracts
+from marketlake.load import warehouse
 from marketlake.plans import chats, sales
 from marketlake.session import run_folder
 from marketlake.sources.raw import read_table
-from marketlake.streaming.incremental import append_new, bucket_of, refresh_partitions, run_available, table_stream
+from marketlake.streaming.incremental import append_new, bucket_of, refresh_partitions, result_table, run_available, table_stream
 
-DAILY_SALES_COLUMNS = ["Shop_ID", "Channel", "Date", "Orders", "Units", "Sales"]
+DAILY_SALES = "Shop_ID string, Channel string, Date date, Orders bigint, Units bigint, Sales decimal(18,2)"
 
 
 def _daily_sales(history: DataFrame) -> DataFrame:
@@ -52,16 +51,15 @@ def streaming_daily_sales(
         refresh_partitions(spark, history, result, "Date", touched, _daily_sales)
 
     run_available(sold, f"{work}/checkpoint", handle)
-    return spark.read.parquet(result).select(*DAILY_SALES_COLUMNS)
+    return result_table(spark, result, DAILY_SALES)
 
 
 def streaming_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
     return streaming_daily_sales(spark, root)
 
 
-REPLY_SLA_COLUMNS = [
-    "Shop_ID", "Responded_Date", "Chats", "Parsed", "Within_5", "In_Office_Hours", "Avg_Reply_Minutes", "Max_Reply_Minutes",
-]
+REPLY_SLA = ("Shop_ID string, Responded_Date date, Chats bigint, Parsed bigint, Within_5 bigint, In_Office_Hours bigint,"
+             " Avg_Reply_Minutes double, Max_Reply_Minutes double")
 
 
 def streaming_reply_sla(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -82,14 +80,14 @@ def streaming_reply_sla(spark: SparkSession, root: str, work: str | None = None,
         refresh_partitions(spark, history, result, "Responded_Date", touched, compute)
 
     run_available(rows, f"{work}/checkpoint", handle)
-    return spark.read.parquet(result).select(*REPLY_SLA_COLUMNS)
+    return result_table(spark, result, REPLY_SLA)
 
 
 def streaming_reply_sla_job(spark: SparkSession, root: str) -> DataFrame:
     return streaming_reply_sla(spark, root)
 
 
-STAGING_LOG_COLUMNS = ["Source_File", "Stagings", "First_Staged_At", "Last_Staged_At", "Lines"]
+STAGING_LOG = "Source_File string, Stagings bigint, First_Staged_At timestamp_ntz, Last_Staged_At timestamp_ntz, Lines bigint"
 
 
 def _staging_log(h: DataFrame) -> DataFrame:
@@ -117,44 +115,26 @@ def streaming_staging_log(spark: SparkSession, root: str, work: str | None = Non
         refresh_partitions(spark, history, result, "_bucket", touched, _staging_log)
 
     run_available(rows, f"{work}/checkpoint", handle)
-    return spark.read.parquet(result).select(*STAGING_LOG_COLUMNS)
+    return result_table(spark, result, STAGING_LOG)
 
 
 def streaming_staging_log_job(spark: SparkSession, root: str) -> DataFrame:
     return streaming_staging_log(spark, root)
 
 
-INCREMENTAL_LOAD_COLUMNS = ["Table_Name", "Source_File", "Line_No", "Staged_At"]
-
-
 def incremental_load(spark: SparkSession, root: str, work: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Routes, repairs and checks staged files as they arrive and keeps the accepted
-    lines of each file's latest staging: a later staging replaces the rows of the
-    earlier one, and replays or reruns add nothing."""
+    """Loads staged files into the warehouse under ``work`` as they arrive, and lists the rows
+    that its tables hold.  A later staging replaces the rows of the earlier one; a batch that
+    stopped midway is loaded whole by the next run, and replays add nothing."""
     work = work or run_folder(spark, "incremental_load")
-    history, result = f"{work}/staged", f"{work}/loaded"
     table_contracts = read_table(spark, root, "table_contracts")
-    contracts = load_contracts(table_contracts)
-    rows = table_stream(spark, root, "staged_lines", max_files).withColumn("_bucket", bucket_of("source_file"))
-
-    def compute(h: DataFrame) -> DataFrame:
-        judged = staged.judge(h.drop("_bucket"), contracts, table_contracts)
-        ok = judged.where(F.col("Outcome") == staged.ACCEPTED)
-        # An empty row for each bucket: one without accepted lines is replaced as well.
-        visited = h.select("_bucket").distinct()
-        return ok.select(
-            "Table_Name", F.col("source_file").alias("Source_File"), F.col("line_no").alias("Line_No"),
-            F.col("staged_at").alias("Staged_At"), bucket_of("source_file").alias("_bucket"),
-        ).unionByName(visited, allowMissingColumns=True)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = append_new(spark, batch, history, ["source_file", "staged_at", "line_no"], "_bucket")
-        refresh_partitions(spark, history, result, "_bucket", touched, compute)
+        warehouse.load_staged(batch, table_contracts, f"{work}/warehouse")
 
-    run_available(rows, f"{work}/checkpoint", handle)
-    return spark.read.parquet(result).where(F.col("Table_Name").isNotNull()).select(*INCREMENTAL_LOAD_COLUMNS)
+    run_available(table_stream(spark, root, "staged_lines", max_files), f"{work}/checkpoint", handle)
+    return warehouse.accepted_rows(spark, f"{work}/warehouse")
 
 
 def incremental_load_job(spark: SparkSession, root: str) -> DataFrame:
     return incremental_load(spark, root)
-

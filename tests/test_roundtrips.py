@@ -62,7 +62,7 @@ def test_streaming_daily_sales_equals_batch_across_arrivals_and_restarts(spark,
     first = jobs.streaming_daily_sales(spark, landing, work=work, max_files=1)
     rerun = jobs.streaming_daily_sales(spark, landing, work=work, max_files=1)
     batch = sales.cross_channel_daily_sales(sales.all_lines(spark, small))
-    want = _sorted(batch, jobs.DAILY_SALES_COLUMNS)
+    want = _sorted(batch, first.columns)
     assert _sorted(first) == want
     assert _sorted(rerun) == want
 
@@ -74,7 +74,7 @@ def test_streaming_reply_sla_equals_batch(spark, small):
     out = jobs.streaming_reply_sla(spark, landing, work=work, max_files=1)
     again = jobs.streaming_reply_sla(spark, landing, work=work, max_files=1)
     batch = chats.reply_sla_daily(read_table(spark, medium, "chat_replies"))
-    cols = jobs.REPLY_SLA_COLUMNS
+    cols = out.columns
     norm = lambda rows: [tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows]
     assert norm(_sorted(out, cols)) == norm(_sorted(batch, cols)) == norm(_sorted(again, cols))
 
@@ -93,7 +93,7 @@ def test_streaming_staging_log_and_incremental_load(spark, small):
     )
     latest = staged.latest_stagings(lines).groupBy("source_file").agg(F.count(F.lit(1)).alias("lines"))
     want = _sorted(per_file.join(latest, "source_file"), ["source_file", "n", "a", "b", "lines"])
-    assert _sorted(log, jobs.STAGING_LOG_COLUMNS) == want
+    assert _sorted(log) == want
 
     work = _fresh("load")
     loaded = jobs.incremental_load(spark, landing, work=work, max_files=1)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import cells as C
-from marketlake.load.contracts import Contract, load_contracts, required_nulls
+from marketlake.load.contracts import Contract, load_contracts
 from marketlake.load.tables import read_or_none, replace_partitions, replace_snapshot
 from marketlake.operators.frames import has_errors
 from marketlake.plans import chats, lazada, reports, shopee, tiktok
@@ -144,15 +144,16 @@ def failed_columns(df: DataFrame, contract: Contract) -> Column:
     return F.array_compact(F.array(*failed))
 
 
-def _with_rejected(df: DataFrame, contract: Contract | None) -> DataFrame:
-    """Adds ``_failed``, the declared columns that reject the row, and ``_rejected``."""
-    failed = F.array().cast("array<string>") if contract is None else failed_columns(df, contract)
-    df = df.withColumn("_failed", F.when(has_errors() | _required_null(df, contract), failed).otherwise(F.array().cast("array<string>")))
-    return df.withColumn("_rejected", F.size("_failed") > 0)
+def _checked(rows: DataFrame, contract: Contract | None) -> DataFrame:
+    """``rows``, written to the checkpoint folder once, with ``_failed``, the declared columns
+    that reject each row, and ``_rejected``.
 
-
-def _required_null(df: DataFrame, contract: Contract | None) -> Column:
-    return F.lit(False) if contract is None else required_nulls(df, contract)
+    Counting and writing then read that copy instead of planning the job again; the parse
+    checks behind ``_errors`` would otherwise be copied into every expression that uses it."""
+    df = rows.checkpoint(eager=True)
+    if contract is None:
+        return df.withColumns({"_failed": F.split("_errors", ","), "_rejected": has_errors()})
+    return df.withColumn("_failed", failed_columns(df, contract)).withColumn("_rejected", F.size("_failed") > 0)
 
 
 def table_counts(df: DataFrame, contract: Contract | None, period_col: str) -> DataFrame:
@@ -197,9 +198,7 @@ def load_period(
             if job.period_col:
                 # Reaches the scans as a filter on the file name where the job allows it.
                 rows = rows.where(_period_of(rows, job.period_col).isin(months))
-            # Checked rows are written to the checkpoint folder once: counting and
-            # writing then read that copy instead of re-planning the job twice.
-            df = _with_rejected(rows, contract).checkpoint(eager=True)
+            df = _checked(rows, contract)
             audit = _audit(grid, table_counts(df, contract, job.period_col), job.table, budget).checkpoint(eager=True)
             if job.period_col:
                 _write_loaded(df, audit, job.period_col, f"{out_root}/{job.table}")
@@ -281,14 +280,14 @@ def load_period_rejects(spark: SparkSession, root: str, periods: Sequence[str] |
     for job in report_jobs():
         if not job.period_col:
             continue
-        rows = _with_rejected(job.build(t), contracts.get(job.table)).where("_rejected")
+        rows = _checked(job.build(t), contracts.get(job.table)).where("_rejected")
         values = [F.col(f"`{c}`") for c in rows.columns if not c.startswith("_")]
         own = [F.col(c) if c in rows.columns else F.lit(None) for c in ("_file", "_row")]
         parts.append(rows.select(
             F.lit(job.table).alias("Table_Name"), "Shop_ID", _period_of(rows, job.period_col).alias("_period"),
             own[0].cast("string").alias("_file"), own[1].cast("bigint").alias("_row"),
             F.col("_failed").alias("Failed_Columns"), F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("Row_Values"),
-        ).checkpoint(eager=True))
+        ))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)

@@ -8,10 +8,11 @@ intact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,6 +96,11 @@ def write_ndjson(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     w.json(path)
 
 
+def read_file_name() -> Column:
+    """The name of the file that a row is read from; Spark gives it percent-encoded."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """The Hadoop file system of ``path``, the path itself and the JVM gateway."""
     jvm = spark.sparkContext._jvm
@@ -107,15 +113,18 @@ def stage_files(
     df: DataFrame,
     out_dir: str,
     name_col: str,
+    order: Sequence[Column] = (),
+    write: Callable[[DataFrame, str, Sequence[str]], None] = write_ndjson,
 ) -> list[str]:
-    """Writes one NDJSON file per distinct ``name_col`` value, named after it.
+    """Writes one file (NDJSON, unless ``write`` makes another) per distinct
+    ``name_col`` value, named after it, with its rows in the given ``order``.
 
     Rows of one file go to one task (``repartition`` on the name), the writer puts
     each name in its own folder, and the single part file of every folder is then
     renamed to ``<out_dir>/<name>`` -- one metadata operation per staged file."""
-    tmp = f"{out_dir}/_parts"
+    tmp = f"{out_dir}/_parts-{uuid.uuid4().hex}"
     keyed = df.withColumn("_stage_name", F.col(name_col)).drop(name_col).repartition("_stage_name")
-    write_ndjson(keyed, tmp, partition_by=["_stage_name"])
+    write(keyed.sortWithinPartitions("_stage_name", *order), tmp, ["_stage_name"])
     fs, root, jvm = hadoop_fs(spark, tmp)
     staged = []
     for status in fs.listStatus(root):

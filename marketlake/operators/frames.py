@@ -182,11 +182,6 @@ def dedupe_by_key(df: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return out.select(*[col(k) for k in key], *[F.col("_first._v").getField(c).alias(c) for c in others])
 
 
-def sort_by_id(df: DataFrame, name: str) -> DataFrame:
-    """Ascending id order for digit strings (shorter first, then text), nulls last."""
-    return df.orderBy(*C.id_order(col(name)))
-
-
 @dataclass(frozen=True)
 class Typed:
     """One output column: its name, the raw text column, and how to read it.

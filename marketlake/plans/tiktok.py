@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import cells as C
-from marketlake.operators.frames import Typed, contract_columns, distinct_rows, sort_by_id, typed_select
+from marketlake.operators.frames import Typed, contract_columns, distinct_rows, typed_select
+from marketlake.sources.csv_exports import read_csv_exports
 from marketlake.sources.raw import read_table
 
 # Logistics and personal columns of the order export, never carried into any table.
-DROPPED_ORDER_COLUMNS = ("recipient", "phone", "detail_address", "tracking_id", "order_substatus")
+PERSONAL_COLUMNS = ("recipient", "phone", "detail_address", "tracking_id")
+DROPPED_ORDER_COLUMNS = (*PERSONAL_COLUMNS, "order_substatus")
 
 TIKTOK_ORDER_COLUMNS = [
     "Order_ID", "Order_Status", "SKU", "Product_Name", "Variation", "Quantity",
@@ -63,13 +65,16 @@ def tiktok_orders(order_lines: DataFrame) -> DataFrame:
     return typed_select(rows, fields)
 
 
-def tiktok_orders_job(spark: SparkSession, root: str) -> DataFrame:
-    return contract_columns(tiktok_orders(read_table(spark, root, "tiktok_order_lines")), TIKTOK_ORDER_COLUMNS)
+def csv_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw order lines in the CSV exports under ``folder``, without personal and tracking
+    data; they can take the place of the landed table."""
+    rows = read_csv_exports(spark, folder)
+    kept = [c for c in rows.columns if c not in PERSONAL_COLUMNS]
+    return rows.select(*kept).withColumn("row_no", F.col("row_no").cast("bigint"))
 
 
-def tiktok_orders_export(orders: DataFrame) -> DataFrame:
-    """Staged export order: by order id, shorter ids first, nulls last."""
-    return sort_by_id(orders, "Order_ID")
+def tiktok_orders_job(spark: SparkSession, root: str) -> DataFrame:
+    return contract_columns(tiktok_orders(read_table(spark, root, "tiktok_order_lines")), TIKTOK_ORDER_COLUMNS)
 
 
 TIKTOK_RETURN_COLUMNS = [
@@ -114,7 +119,3 @@ def tiktok_returns(return_requests: DataFrame) -> DataFrame:
 
 def tiktok_returns_job(spark: SparkSession, root: str) -> DataFrame:
     return contract_columns(tiktok_returns(read_table(spark, root, "return_requests")), TIKTOK_RETURN_COLUMNS)
-
-
-def tiktok_returns_export(returns: DataFrame) -> DataFrame:
-    return sort_by_id(returns, "Return_Order_ID")

@@ -45,7 +45,7 @@ def returns_without_order(return_requests: DataFrame, lines: DataFrame) -> DataF
 
 
 def returns_without_order_job(spark: SparkSession, root: str) -> DataFrame:
-    return returns_without_order(read_table(spark, root, "return_requests"), S.all_lines(spark, root))
+    return returns_without_order(read_table(spark, root, "return_requests"), S.all_lines(spark, root, columns=S.ORDER_COLUMNS))
 
 
 def return_lag_days(return_requests: DataFrame, lines: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def return_lag_days(return_requests: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def return_lag_days_job(spark: SparkSession, root: str) -> DataFrame:
-    return return_lag_days(read_table(spark, root, "return_requests"), S.all_lines(spark, root))
+    return return_lag_days(read_table(spark, root, "return_requests"), S.all_lines(spark, root, columns=S.ORDER_COLUMNS))
 
 
 def refund_by_reason(return_requests: DataFrame) -> DataFrame:
@@ -101,7 +101,7 @@ def unmatched_order_skus(lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 
 def unmatched_order_skus_job(spark: SparkSession, root: str) -> DataFrame:
-    return unmatched_order_skus(S.all_lines(spark, root), read_table(spark, root, "sheet_rows"))
+    return unmatched_order_skus(S.all_lines(spark, root, columns=["Channel", "Shop_ID", "SKU"]), read_table(spark, root, "sheet_rows"))
 
 
 def _trimmed(c: Column) -> Column:
@@ -124,7 +124,7 @@ def sku_name_conflicts(lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
 
 
 def sku_name_conflicts_job(spark: SparkSession, root: str) -> DataFrame:
-    return sku_name_conflicts(S.all_lines(spark, root), read_table(spark, root, "sheet_rows"))
+    return sku_name_conflicts(S.all_lines(spark, root, columns=["Channel", "Shop_ID", "SKU", "Product_Name"]), read_table(spark, root, "sheet_rows"))
 
 
 def bundle_components(sheet_rows: DataFrame) -> DataFrame:
@@ -257,7 +257,7 @@ def metrics_vs_orders_reconciliation(sheet_rows: DataFrame, order_lines: DataFra
     reported = R.accepted(R.shopee_daily_metrics(sheet_rows)).select(
         "Shop_ID", "Date", F.col("Orders").alias("Orders_Reported")
     )
-    lines = S.shopee_lines(order_lines).where(~L.is_cancelled(F.col("Status")) & F.col("Created").isNotNull())
+    lines = S.shopee_lines(order_lines, columns=S.ORDER_COLUMNS).where(~L.is_cancelled(F.col("Status")) & F.col("Created").isNotNull())
     exported = lines.groupBy("Shop_ID", F.to_date("Created").alias("Date")).agg(
         F.count_distinct("Order_ID").alias("Orders_Exported")
     )
@@ -309,7 +309,7 @@ def campaign_day_uplift(calendar: DataFrame, daily_sales: DataFrame) -> DataFram
 
 def campaign_day_uplift_job(spark: SparkSession, root: str) -> DataFrame:
     calendar = staged.calendar_dimension(read_table(spark, root, "staged_lines"), read_table(spark, root, "table_contracts"))
-    return campaign_day_uplift(calendar, S.cross_channel_daily_sales(S.all_lines(spark, root)))
+    return campaign_day_uplift(calendar, S.cross_channel_daily_sales(S.all_lines(spark, root, columns=S.SOLD_COLUMNS)))
 
 
 ADS_SPEND = "Ads spend"
@@ -334,5 +334,5 @@ def ads_spend_vs_sales(ads_fees: DataFrame, daily_sales: DataFrame) -> DataFrame
 
 def ads_spend_vs_sales_job(spark: SparkSession, root: str) -> DataFrame:
     fees = staged.shopee_ads_fees(read_table(spark, root, "staged_lines"), read_table(spark, root, "table_contracts"))
-    sales = S.cross_channel_daily_sales(S.all_lines(spark, root, ("Shopee",)))
+    sales = S.cross_channel_daily_sales(S.all_lines(spark, root, ("Shopee",), S.SOLD_COLUMNS))
     return ads_spend_vs_sales(fees, sales)

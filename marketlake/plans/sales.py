@@ -10,6 +10,8 @@ never sorts all its raw lines in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +29,9 @@ LINE_COLUMNS = [
     "Channel", "Shop_ID", "Order_ID", "SKU", "Status", "Created", "Units", "Sales", "Buyer",
     "Order_Amount", "Product_Name", "Cancel_Reason", "_period", "_file", "_row",
 ]
+# What most questions about orders and about sold lines use.
+ORDER_COLUMNS = ["Channel", "Shop_ID", "Order_ID", "Status", "Created"]
+SOLD_COLUMNS = [*ORDER_COLUMNS, "Units", "Sales"]
 
 
 def money(c: Column | str) -> Column:
@@ -34,63 +39,74 @@ def money(c: Column | str) -> Column:
     return C.money_decimal(c)
 
 
-def shopee_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    """Shopee lines in the common shape; ``dedupe`` keeps one row per file position."""
-    wanted = ["shop_id", "order_id", "sku", "order_status", "order_creation_date", "quantity", "product_subtotal",
-              "username", "total_amount", "product_name", "cancel_reason", "source_file", "row_no"]
-    rows = distinct_rows(order_lines, wanted) if dedupe else order_lines
-    return rows.select(
-        F.lit("Shopee").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
-        F.col("order_id").alias("Order_ID"), F.col("sku").alias("SKU"),
-        F.col("order_status").alias("Status"), order_created(F.col("order_creation_date")).alias("Created"),
-        C.to_whole(F.col("quantity")).alias("Units"), money("product_subtotal").alias("Sales"),
-        F.col("username").alias("Buyer"), money("total_amount").alias("Order_Amount"),
-        F.col("product_name").alias("Product_Name"), F.col("cancel_reason").alias("Cancel_Reason"),
-        C.file_period(F.col("source_file")).alias("_period"),
-        F.col("source_file").alias("_file"), F.col("row_no").alias("_row"),
-    )
-
-
-def tiktok_lines(order_lines: DataFrame, dedupe: bool = True) -> DataFrame:
-    wanted = ["shop_id", "order_id", "seller_sku", "order_status", "created_time", "quantity",
-              "sku_subtotal_after_discount", "buyer_username", "order_amount", "product_name", "cancel_reason",
-              "source_file", "row_no"]
-    rows = distinct_rows(order_lines, wanted) if dedupe else order_lines
-    return rows.select(
-        F.lit("TikTok").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
-        F.col("order_id").alias("Order_ID"), F.col("seller_sku").alias("SKU"),
-        F.col("order_status").alias("Status"), tiktok_created(F.col("created_time")).alias("Created"),
-        C.to_whole(F.col("quantity")).alias("Units"), money("sku_subtotal_after_discount").alias("Sales"),
-        F.col("buyer_username").alias("Buyer"), money("order_amount").alias("Order_Amount"),
-        F.col("product_name").alias("Product_Name"), F.col("cancel_reason").alias("Cancel_Reason"),
-        C.file_period(F.col("source_file")).alias("_period"),
-        F.col("source_file").alias("_file"), F.col("row_no").alias("_row"),
-    )
+def _lines(order_lines: DataFrame, fields: dict[str, tuple[str | None, Column]], columns: Sequence[str], dedupe: bool) -> DataFrame:
+    """The wanted ``columns`` of one channel's lines.  ``fields`` gives each one's raw column and
+    value; with ``dedupe``, only the raw columns behind wanted ones are shuffled to drop copies."""
+    wanted = {name: fields[name] for name in columns}
+    rows = distinct_rows(order_lines, [raw for raw, _ in wanted.values() if raw]) if dedupe else order_lines
+    return rows.select(*[value.alias(name) for name, (_, value) in wanted.items()])
 
 
-def lazada_lines(unit_orders: DataFrame) -> DataFrame:
+def shopee_lines(order_lines: DataFrame, dedupe: bool = True, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    """Shopee lines in the common shape; ``dedupe`` keeps one row per file position."""
+    return _lines(order_lines, {
+        "Channel": (None, F.lit("Shopee")), "Shop_ID": ("shop_id", F.col("shop_id")),
+        "Order_ID": ("order_id", F.col("order_id")), "SKU": ("sku", F.col("sku")),
+        "Status": ("order_status", F.col("order_status")),
+        "Created": ("order_creation_date", order_created(F.col("order_creation_date"))),
+        "Units": ("quantity", C.to_whole(F.col("quantity"))), "Sales": ("product_subtotal", money("product_subtotal")),
+        "Buyer": ("username", F.col("username")), "Order_Amount": ("total_amount", money("total_amount")),
+        "Product_Name": ("product_name", F.col("product_name")), "Cancel_Reason": ("cancel_reason", F.col("cancel_reason")),
+        **_file_fields(),
+    }, columns, dedupe)
+
+
+def _file_fields() -> dict[str, tuple[str | None, Column]]:
+    return {
+        "_period": ("source_file", C.file_period(F.col("source_file"))),
+        "_file": ("source_file", F.col("source_file")), "_row": ("row_no", F.col("row_no")),
+    }
+
+
+def tiktok_lines(order_lines: DataFrame, dedupe: bool = True, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
+    return _lines(order_lines, {
+        "Channel": (None, F.lit("TikTok")), "Shop_ID": ("shop_id", F.col("shop_id")),
+        "Order_ID": ("order_id", F.col("order_id")), "SKU": ("seller_sku", F.col("seller_sku")),
+        "Status": ("order_status", F.col("order_status")), "Created": ("created_time", tiktok_created(F.col("created_time"))),
+        "Units": ("quantity", C.to_whole(F.col("quantity"))),
+        "Sales": ("sku_subtotal_after_discount", money("sku_subtotal_after_discount")),
+        "Buyer": ("buyer_username", F.col("buyer_username")), "Order_Amount": ("order_amount", money("order_amount")),
+        "Product_Name": ("product_name", F.col("product_name")), "Cancel_Reason": ("cancel_reason", F.col("cancel_reason")),
+        **_file_fields(),
+    }, columns, dedupe)
+
+
+def lazada_lines(unit_orders: DataFrame, columns: Sequence[str] = LINE_COLUMNS) -> DataFrame:
     """Lazada units (one row each, never repeated) as lines of one unit."""
-    return unit_orders.select(
-        F.col("storefront").alias("Channel"), F.col("shop_id").alias("Shop_ID"),
-        F.col("order_number").alias("Order_ID"), F.col("seller_sku").alias("SKU"),
-        F.col("status").alias("Status"), lazada_time(F.col("create_time")).alias("Created"),
-        F.lit(1).cast("bigint").alias("Units"), money("paid_price").alias("Sales"),
-        F.lit(None).cast("string").alias("Buyer"), F.lit(None).cast(MONEY).alias("Order_Amount"),
-        F.col("item_name").alias("Product_Name"), F.lit(None).cast("string").alias("Cancel_Reason"),
-        C.file_period(F.col("source_file")).alias("_period"),
-        F.col("source_file").alias("_file"), F.col("row_no").alias("_row"),
-    )
-
-
-def all_lines(spark: SparkSession, root: str, channels: tuple[str, ...] = ("Shopee", "TikTok", "Lazada")) -> DataFrame:
-    """Order lines of the chosen channels in the common shape (Lazada covers both storefronts)."""
+    return _lines(unit_orders, {
+        "Channel": (None, F.col("storefront")), "Shop_ID": (None, F.col("shop_id")),
+        "Order_ID": (None, F.col("order_number")), "SKU": (None, F.col("seller_sku")),
+        "Status": (None, F.col("status")), "Created": (None, lazada_time(F.col("create_time"))),
+        "Units": (None, F.lit(1).cast("bigint")), "Sales": (None, money("paid_price")),
+        "Buyer": (None, F.lit(None).cast("string")), "Order_Amount": (None, F.lit(None).cast(MONEY)),
+        "Product_Name": (None, F.col("item_name")), "Cancel_Reason": (None, F.lit(None).cast("string")),
+        **_file_fields(),
+    }, columns, dedupe=False)
+
+
+def all_lines(
+    spark: SparkSession, root: str, channels: tuple[str, ...] = ("Shopee", "TikTok", "Lazada"), columns: Sequence[str] = LINE_COLUMNS
+) -> DataFrame:
+    """Order lines of the chosen channels in the common shape (Lazada covers both storefronts).
+
+    Name the ``columns`` that a job uses: dropping repeated rows shuffles them all."""
     frames = []
     if "Shopee" in channels:
-        frames.append(shopee_lines(read_table(spark, root, "shop_order_lines")))
+        frames.append(shopee_lines(read_table(spark, root, "shop_order_lines"), columns=columns))
     if "TikTok" in channels:
-        frames.append(tiktok_lines(read_table(spark, root, "tiktok_order_lines")))
+        frames.append(tiktok_lines(read_table(spark, root, "tiktok_order_lines"), columns=columns))
     if "Lazada" in channels:
-        frames.append(lazada_lines(read_table(spark, root, "unit_orders")))
+        frames.append(lazada_lines(read_table(spark, root, "unit_orders"), columns))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
@@ -122,7 +138,7 @@ def cross_channel_daily_sales(lines: DataFrame) -> DataFrame:
 
 
 def cross_channel_daily_sales_job(spark: SparkSession, root: str) -> DataFrame:
-    return cross_channel_daily_sales(all_lines(spark, root))
+    return cross_channel_daily_sales(all_lines(spark, root, columns=SOLD_COLUMNS))
 
 
 def top_skus_by_revenue(lines: DataFrame, top: int = 10) -> DataFrame:
@@ -137,7 +153,7 @@ def top_skus_by_revenue(lines: DataFrame, top: int = 10) -> DataFrame:
 
 
 def top_skus_by_revenue_job(spark: SparkSession, root: str) -> DataFrame:
-    return top_skus_by_revenue(all_lines(spark, root))
+    return top_skus_by_revenue(all_lines(spark, root, columns=[*SOLD_COLUMNS, "SKU"]))
 
 
 def returned_units(return_requests: DataFrame) -> DataFrame:
@@ -162,7 +178,7 @@ def sku_return_rates(lines: DataFrame, return_requests: DataFrame) -> DataFrame:
 
 
 def sku_return_rates_job(spark: SparkSession, root: str) -> DataFrame:
-    return sku_return_rates(all_lines(spark, root), read_table(spark, root, "return_requests"))
+    return sku_return_rates(all_lines(spark, root, columns=[*SOLD_COLUMNS, "SKU"]), read_table(spark, root, "return_requests"))
 
 
 def order_status_breakdown(lines: DataFrame) -> DataFrame:
@@ -173,7 +189,7 @@ def order_status_breakdown(lines: DataFrame) -> DataFrame:
 
 
 def order_status_breakdown_job(spark: SparkSession, root: str) -> DataFrame:
-    return order_status_breakdown(all_lines(spark, root))
+    return order_status_breakdown(all_lines(spark, root, columns=ORDER_COLUMNS))
 
 
 def order_first_times(lines: DataFrame) -> DataFrame:
@@ -193,7 +209,7 @@ def hourly_order_heatmap(lines: DataFrame) -> DataFrame:
 
 
 def hourly_order_heatmap_job(spark: SparkSession, root: str) -> DataFrame:
-    return hourly_order_heatmap(all_lines(spark, root))
+    return hourly_order_heatmap(all_lines(spark, root, columns=ORDER_COLUMNS))
 
 
 def cancellation_reasons(lines: DataFrame) -> DataFrame:
@@ -204,7 +220,7 @@ def cancellation_reasons(lines: DataFrame) -> DataFrame:
 
 
 def cancellation_reasons_job(spark: SparkSession, root: str) -> DataFrame:
-    return cancellation_reasons(all_lines(spark, root, ("Shopee", "TikTok")))
+    return cancellation_reasons(all_lines(spark, root, ("Shopee", "TikTok"), columns=[*ORDER_COLUMNS, "Cancel_Reason"]))
 
 
 # ---------------------------------------------------------------- order-level money
@@ -306,7 +322,7 @@ def buyer_repeat_purchases(lines: DataFrame) -> DataFrame:
 
 
 def buyer_repeat_purchases_job(spark: SparkSession, root: str) -> DataFrame:
-    return buyer_repeat_purchases(all_lines(spark, root, ("Shopee", "TikTok")))
+    return buyer_repeat_purchases(all_lines(spark, root, ("Shopee", "TikTok"), columns=[*ORDER_COLUMNS, "Buyer", "Order_Amount"]))
 
 
 def buyer_reorder_intervals(lines: DataFrame) -> DataFrame:
@@ -330,7 +346,7 @@ def buyer_reorder_intervals(lines: DataFrame) -> DataFrame:
 
 
 def buyer_reorder_intervals_job(spark: SparkSession, root: str) -> DataFrame:
-    return buyer_reorder_intervals(all_lines(spark, root, ("Shopee", "TikTok")))
+    return buyer_reorder_intervals(all_lines(spark, root, ("Shopee", "TikTok"), columns=[*ORDER_COLUMNS, "Buyer", "Order_Amount"]))
 
 
 def monthly_buyer_cohorts(lines: DataFrame, months: int = 12) -> DataFrame:
@@ -348,7 +364,7 @@ def monthly_buyer_cohorts(lines: DataFrame, months: int = 12) -> DataFrame:
 
 
 def monthly_buyer_cohorts_job(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_buyer_cohorts(all_lines(spark, root, ("Shopee", "TikTok")))
+    return monthly_buyer_cohorts(all_lines(spark, root, ("Shopee", "TikTok"), columns=[*ORDER_COLUMNS, "Buyer", "Order_Amount"]))
 
 
 RFM_REFERENCE_DATE = "2025-01-01"
@@ -396,7 +412,7 @@ def rfm_segments(lines: DataFrame, reference_date: str = RFM_REFERENCE_DATE) ->
 
 
 def rfm_segments_job(spark: SparkSession, root: str) -> DataFrame:
-    return rfm_segments(all_lines(spark, root, ("Shopee", "TikTok")))
+    return rfm_segments(all_lines(spark, root, ("Shopee", "TikTok"), columns=[*ORDER_COLUMNS, "Buyer", "Order_Amount"]))
 
 
 def approx_distinct_buyers_daily(lines: DataFrame) -> DataFrame:
@@ -411,13 +427,13 @@ def approx_distinct_buyers_daily(lines: DataFrame) -> DataFrame:
 
 
 def approx_distinct_buyers_daily_job(spark: SparkSession, root: str) -> DataFrame:
-    return approx_distinct_buyers_daily(all_lines(spark, root, ("Shopee", "TikTok")))
+    return approx_distinct_buyers_daily(all_lines(spark, root, ("Shopee", "TikTok"), columns=[*ORDER_COLUMNS, "Buyer"]))
 
 
 # ---------------------------------------------------------------- export hygiene
 
 def late_order_rows(order_lines: DataFrame) -> DataFrame:
-    lines = shopee_lines(order_lines)
+    lines = shopee_lines(order_lines, columns=["Shop_ID", "Created", "_period"])
     late = F.coalesce(F.trunc(F.to_date("Created"), "month") < F.col("_period"), F.lit(False))
     return lines.groupBy("Shop_ID", "_period").agg(
         F.count(F.lit(1)).alias("Lines"), F.count_if(late).alias("Late_Lines")
@@ -490,7 +506,7 @@ def sku_pair_affinity(order_lines: DataFrame, min_together: int = 5) -> DataFram
     ``min_together`` orders (a pair can never be more frequent than either SKU),
     and each order contributes its own distinct SKUs, so the join fans out by
     basket size only."""
-    lines = shopee_lines(order_lines).where(~L.is_cancelled(F.col("Status")))
+    lines = shopee_lines(order_lines, columns=["Shop_ID", "Order_ID", "SKU", "Status"]).where(~L.is_cancelled(F.col("Status")))
     order_skus = lines.where(F.col("SKU").isNotNull()).select("Shop_ID", "Order_ID", "SKU").distinct()
     total = lines.select("Shop_ID", "Order_ID").distinct().groupBy("Shop_ID").agg(F.count(F.lit(1)).alias("Total"))
     sku_orders = order_skus.groupBy("Shop_ID", "SKU").agg(F.count(F.lit(1)).alias("Orders"))

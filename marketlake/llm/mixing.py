@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import corpus_table, stored
+from marketlake.llm.common import corpus_table, small_or_shuffled, stored
 
 SOURCE, DRAW, BLOCK, TOKENS, COPIES = "_mix_source", "_mix_draw", "_mix_block", "_mix_tokens", "_mix_copies"
 #: A source is cut into 2**14 blocks of documents by hash, so that even one that holds a third
@@ -87,6 +87,8 @@ def mixed_sources(docs: DataFrame, entropy: float = 0.98, repetition: float = 4.
         "b." + SOURCE, BLOCK, "budget", F.col(TOKENS), F.sum(TOKENS).over(order).alias("spent"))
     visited = visited.filter(F.col("spent") - F.col(TOKENS) < F.col("budget"))
     cut = visited.filter(F.col("spent") > F.col("budget")).withColumn("left", F.col("budget") - F.col("spent") + F.col(TOKENS))
+    # One row per source at most: sent to all tasks, so that no text is shuffled to find its block.
+    cut = small_or_shuffled(stored(cut, "mixing_cut"))
     one_block = F.col("r." + SOURCE).eqNullSafe(F.col("c." + SOURCE)) & (F.col("r." + BLOCK) == F.col("c." + BLOCK))
     inside = rows.alias("r").join(cut.alias("c"), one_block).groupBy("c." + SOURCE, "c." + BLOCK, "left", DRAW).agg(
         F.sum(token_count(F.col("text"))).alias(TOKENS))

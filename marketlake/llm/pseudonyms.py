@@ -9,13 +9,15 @@ documents, different values different ones, and nobody without the key can go ba
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.common import corpus_table
 
 ROUNDS = 8
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}"
 ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\w]|\.\d)"
 YEAR_FIRST = r"(?<![\w-])(?:19|20)\d\d-(?:0[1-9]|1[0-2])-(?:0[1-9]|[12]\d|3[01])(?![\w]|-\d)"
 DAY_FIRST = r"(?<![\w/])(?:0[1-9]|[12]\d|3[01])/(?:0[1-9]|1[0-2])/(?:19|20)\d\d(?![\w/])"
@@ -27,6 +29,8 @@ PHONE = (r"(?<!\w)\+\d{1,3}[ .-]?(?:\(\d{2,4}\)|\d{2,4})(?:[ .-]?(?!"
 CARD = r"(?<![\w.+-])\d(?:[ -]?\d){12,18}(?![\w]|-\d)"
 ACCESS_KEY = r"(?<!\w)AKIA[A-Z0-9]{16}(?!\w)"
 SECRET = r"""(?<=(?i:token|secret|password|key) ?[=:] ?["'])[A-Za-z0-9_-]{16,}"""
+#: Country codes, by which the rest of a number is told however it is spaced.
+COUNTRY = r"^(?:1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 VALUE = "|".join([EMAIL, ADDRESS, YEAR_FIRST, DAY_FIRST, PHONE, SOCIAL, CARD, ACCESS_KEY, SECRET])
 #: Dates move within 250 * 292 days from here, until November 2099.
 FIRST_DAY, YEARS, DAYS = "1900-01-01", 250, 292
@@ -75,10 +79,13 @@ def _permuted_card(text: Column, key: str) -> Column:
     check = F.expr("cast(0 as int)")
     for digit in range(1, 10):
         check = F.when(_valid_card(F.concat(new, F.lit(str(digit)))), F.lit(digit)).otherwise(check)
-    whole = F.concat(new, check.cast("string"))
-    # Separators stay where they were.
+    return _spaced_like(text, F.concat(new, check.cast("string")))
+
+
+def _spaced_like(text: Column, digits: Column) -> Column:
+    """``text`` with its digits replaced by ``digits``, one by one; all else stays."""
     place = lambda i: F.length(F.regexp_replace(F.substring(text, F.lit(1), i + 1), r"\D", ""))
-    return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(whole, place(i), F.lit(1))).otherwise(c)), "")
+    return F.array_join(F.transform(F.split(text, ""), lambda c, i: F.when(c.rlike(r"\d"), F.substring(digits, place(i), F.lit(1))).otherwise(c)), "")
 
 
 def _permuted_date(text: Column, pattern: str, key: str) -> Column:
@@ -88,19 +95,26 @@ def _permuted_date(text: Column, pattern: str, key: str) -> Column:
     return F.when((day >= 0) & (day < YEARS * DAYS), F.date_format(moved, pattern)).otherwise(text)
 
 
+def _permuted_phone(text: Column, key: str) -> Column:
+    """The digits after the country code are permuted, so that all spellings of a number agree."""
+    digits = F.regexp_replace(text, r"\D", "")
+    country = F.regexp_extract(digits, COUNTRY, 0)
+    rest = F.substring(digits, F.length(country) + 1, F.length(digits))
+    return _spaced_like(text, F.concat(country, _permuted_characters(rest, key)))
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """The pseudonym of one value found by ``VALUE``; numbers and dates that are not valid stay."""
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     octets = F.split(value, r"\.").cast("array<bigint>")
     address = F.array_join(permuted(octets, F.transform(octets, lambda _: F.lit(256).cast("bigint")), key).cast("array<string>"), ".")
     at = F.instr(value, "@")
-    country = F.regexp_extract(value, r"^\+\d{1,3}", 0)
     return (
         F.when(at > 0, F.concat(_permuted_characters(F.substring(value, F.lit(1), at - 1), key), F.substring(value, at, F.length(value))))
         .when(whole(ADDRESS), address)
         .when(whole(YEAR_FIRST), _permuted_date(value, "yyyy-MM-dd", key))
         .when(whole(DAY_FIRST), _permuted_date(value, "dd/MM/yyyy", key))
-        .when(value.startswith("+"), F.concat(country, _permuted_characters(F.substring(value, F.length(country) + 1, F.length(value)), key)))
+        .when(value.startswith("+"), _permuted_phone(value, key))
         .when(whole(CARD), F.when(_valid_card(F.regexp_replace(value, r"\D", "")), _permuted_card(value, key)).otherwise(value))
         .when(value.startswith("AKIA"), F.concat(F.lit("AKIA"), _permuted_characters(F.substring(value, 5, 16), key)))
         .otherwise(_permuted_characters(value, key))
@@ -124,6 +138,14 @@ def with_pseudonyms(docs: DataFrame, key: str) -> DataFrame:
     }).drop("_private_values")
 
 
-def pseudonyms_job(spark: SparkSession, root: str, key: str = "choose a secret of your own") -> DataFrame:
-    """Every document with pseudonyms in place of personal data."""
+#: The Spark setting that holds the secret key.
+KEY_SETTING = "spark.marketlake.pseudonymKey"
+
+
+def pseudonyms_job(spark: SparkSession, root: str, key: str | None = None) -> DataFrame:
+    """Every document with pseudonyms in place of personal data.
+
+    The key is taken from ``spark.marketlake.pseudonymKey`` unless given.  Without either, a random
+    one is drawn, and pseudonyms agree within this run only."""
+    key = key or spark.conf.get(KEY_SETTING, None) or secrets.token_hex(16)
     return with_pseudonyms(corpus_table(spark, root, "documents").select("doc_id", "text"), key)

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 from marketlake.llm.common import corpus_table, small_or_shuffled, stored
 
 LENGTH, PIECE = 100, 24
+#: Single strings are compared in so many turns, which bounds what they take on disk at once.
+TURNS = 3
+#: The document and the checksum of its text, beside the input's columns.
+DOC, CODE = "_span_doc", "_span_code"
 #: Texts hashed together, in bytes (a longer text alone).
 CHUNK = 4 << 20
 BASE = 0x9E3779B97F4A7C15
@@ -120,8 +125,9 @@ def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             rows["code"].to_numpy(np.int32)[of], (first - bounds[of]).astype(np.int32), (last - first - 1).astype(np.int32))
 
 
-def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Every string of ``LENGTH`` bytes in the given ``spans`` of texts, with two hashes as keys."""
+def _strings(turn: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The strings of ``LENGTH`` bytes in the given ``spans`` of texts whose turn it is by the first
+    of the two hashes that are their keys."""
     for data, rows, bounds in _chunks(batches):
         first, of = [], []
         for i, spans in enumerate(rows["spans"]):
@@ -130,8 +136,11 @@ def _strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 of.append(np.full(len(first[-1]), i))
         first, of = np.concatenate(first), np.concatenate(of)
         hashes = Hashes(data)
+        keys = hashes.of(first, first + LENGTH)
+        now = keys % np.uint64(TURNS) == turn
+        keys, first, of = keys[now], first[now], of[now]
         yield _earliest(
-            hashes.of(first, first + LENGTH), hashes.of(first, first + LENGTH // 2) >> np.uint64(32), rows["doc"].to_numpy(np.int64)[of],
+            keys, hashes.of(first, first + LENGTH // 2) >> np.uint64(32), rows["doc"].to_numpy(np.int64)[of],
             rows["code"].to_numpy(np.int32)[of], (first - bounds[of]).astype(np.int32), np.zeros(len(first), np.int32))
 
 
@@ -165,19 +174,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
 
     Earlier means in a document of a smaller ``doc_id`` or before in the same one.  Null ids come
     first; different texts of one id are ordered by a checksum, and equal rows are one.  The ranges
-    may overlap; the column is null where nothing repeats, as in null and short texts."""
-    keyed = docs.withColumns({"doc": F.coalesce("doc_id", F.lit(NO_ID)), "code": F.hash("text")})
-    texts = keyed.select("doc", "code", "text")
+    may overlap; the column is null where nothing repeats, as in null and short texts.  An empty table
+    stays empty; an input column ``repeated_spans`` is replaced, all others stay."""
+    keyed = docs.withColumns({DOC: F.coalesce("doc_id", F.lit(NO_ID)), CODE: F.hash("text")})
+    texts = keyed.select(F.col(DOC).alias("doc"), F.col(CODE).alias("code"), "text")
     runs = texts.filter(F.octet_length("text") >= LENGTH).mapInPandas(_runs, ROW)
     of_anchor = Window.partitionBy("k1")
     global_runs = runs.repartition("k1").withColumns({"low": F.min("k2").over(of_anchor), "high": F.max("k2").over(of_anchor)})
     judged = stored(_later(global_runs).filter("gone or later or low < high").select(
         "doc", "code", "first", "more", F.expr("gone or later").alias("removed")), "repeated_runs")
     unsure = stored(_spans(judged.filter("not removed")), "unsure_runs")
-    strings = texts.join(small_or_shuffled(unsure, "size(spans)"), ["doc", "code"]).mapInPandas(_strings, ROW)
-    single = _later(strings).filter("gone or later").select("doc", "code", "first", "more")
-    found = stored(_spans(judged.filter("removed").drop("removed").union(single)), "repeated_spans")
-    return keyed.join(found, ["doc", "code"], "left").withColumnRenamed("spans", "repeated_spans").drop("doc", "code")
+    unsure_texts = texts.join(small_or_shuffled(unsure, "size(spans)"), ["doc", "code"])
+    removed = judged.filter("removed").drop("removed")
+    for turn in range(TURNS):
+        strings = _later(unsure_texts.mapInPandas(partial(_strings, turn), ROW))
+        removed = removed.union(stored(strings.filter("gone or later").select("doc", "code", "first", "more"), "repeated_strings"))
+    found = stored(_spans(removed), "repeated_spans").select(F.col("doc").alias(DOC), F.col("code").alias(CODE), F.col("spans").alias("repeated_spans"))
+    return keyed.drop("repeated_spans").join(found, [DOC, CODE], "left").drop(DOC, CODE)
 
 
 def repeated_spans_job(spark: SparkSession, root: str) -> DataFrame:

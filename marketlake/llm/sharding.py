@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlake.llm.common import corpus_table, stored
+from marketlake.llm.common import corpus_table, small_or_shuffled, stored
 
 FILE, ROW, NUMBER, LEFT, RIGHT = ("_shard_file", "_shard_row", "_shard_number", "_shard_left", "_shard_right")
 ROUNDS = 4
@@ -48,7 +48,8 @@ def numbered_rows(docs: DataFrame) -> tuple[DataFrame, int]:
         count = _files(located).agg(F.sum("n")).first()[0]
     before = Window.orderBy(FILE).rowsBetween(Window.unboundedPreceding, -1)
     offsets = _files(located).select(FILE, F.coalesce(F.sum("n").over(before), F.lit(0)).alias(NUMBER))
-    rows = located.join(offsets, FILE).withColumn(NUMBER, F.col(NUMBER) + F.col(ROW))
+    # A number per file: sent to all tasks, so that no text is shuffled by its file.
+    rows = located.join(small_or_shuffled(stored(offsets, "row_offsets")), FILE).withColumn(NUMBER, F.col(NUMBER) + F.col(ROW))
     return rows.drop(FILE, ROW), count or 0
 
 

@@ -224,12 +224,13 @@ class ToxicityModel:
 def trained(docs: DataFrame, labels: DataFrame, usable: Column) -> ToxicityModel:
     """A model of the texts whose ``toxic`` label is not null, among rows that are ``usable``."""
     known = labels.filter(usable & F.col("toxic").isNotNull()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = docs.select("doc_id", "text").filter(F.char_length("text") <= MOST_CHARACTERS).join(known, "doc_id")
-    texts = [
-        [r.text for r in rows.filter(F.col("toxic") == kind).orderBy(F.xxhash64("doc_id", "text")).limit(MOST_TEXTS).select("text").collect()]
-        for kind in (1, 0)
-    ]
-    return ToxicityModel(*texts)
+    keyed = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("draw"))
+    # Texts are drawn by their keys alone; only the drawn ones are then read in full.
+    keys = keyed.filter(F.char_length("text") <= MOST_CHARACTERS).select("doc_id", "draw").join(known, "doc_id")
+    drawn = [keys.filter(F.col("toxic") == kind).orderBy("draw", "doc_id").limit(MOST_TEXTS) for kind in (1, 0)]
+    drawn = docs.sparkSession.createDataFrame(drawn[0].collect() + drawn[1].collect(), "doc_id bigint, draw bigint, toxic bigint")
+    found = keyed.join(F.broadcast(drawn.distinct()), ["doc_id", "draw"]).select("draw", "doc_id", "text", "toxic").collect()
+    return ToxicityModel(*[[r.text for r in sorted(found) if r.toxic == kind][:MOST_TEXTS] for kind in (1, 0)])
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:

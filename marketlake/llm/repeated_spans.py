@@ -184,7 +184,8 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     judged = stored(_later(global_runs).filter("gone or later or low < high").select(
         "doc", "code", "first", "more", F.expr("gone or later").alias("removed")), "repeated_runs")
     unsure = stored(_spans(judged.filter("not removed")), "unsure_runs")
-    unsure_texts = texts.join(small_or_shuffled(unsure, "size(spans)"), ["doc", "code"])
+    # Kept, so that the turns do not each shuffle the texts.
+    unsure_texts = stored(texts.join(small_or_shuffled(unsure, "size(spans)"), ["doc", "code"]), "unsure_texts")
     removed = judged.filter("removed").drop("removed")
     for turn in range(TURNS):
         strings = _later(unsure_texts.mapInPandas(partial(_strings, turn), ROW))

@@ -89,6 +89,12 @@ def test_repeated_bytes_match_brute_force(docs, nothing):
     assert repeated_spans.repeated_spans(nothing).count() == 0
 
 
+def test_repeated_bytes_keep_all_other_columns(spark):
+    rows = spark.createDataFrame([(1, sentence(5), "a", "b", 7), (2, sentence(5), "c", "d", 8)], "doc_id long, text string, doc string, code string, first int")
+    found = repeated_spans.repeated_spans(rows).orderBy("doc_id").collect()
+    assert [(r.doc, r.code, r.first, r.repeated_spans is None) for r in found] == [("a", "b", 7, True), ("c", "d", 8, False)]
+
+
 def test_near_duplicates_share_a_class(docs, nothing):
     kept = near_duplicates.one_of_each_class(docs).collect()
     assert len(kept) == 9 and sum((r.text or "").startswith(sentence(0)) for r in kept) == 1

@@ -13,10 +13,11 @@ replaced as a whole; a pair that failed or had no input keeps what it held.
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions import cells as C
@@ -43,6 +44,8 @@ class TableJob:
     table: str
     build: Callable[[Tables], DataFrame]
     period_col: str = "_period"
+    #: Conditions whose rows are counted while the table is written, by name.
+    counts: tuple[tuple[str, str], ...] = ()
 
 
 def _storefront(df: DataFrame, value: str, col: str = "Storefront") -> DataFrame:
@@ -65,6 +68,7 @@ def report_jobs() -> list[TableJob]:
             lambda t: chats.chat_order_attribution(t.chat_replies, shopee.shopee_orders(t.shop_order_lines)).withColumn(
                 "_errors", F.lit("")
             ),
+            counts=(("Unparsed_Replies", "Reply_Minutes is null"),),
         ),
         TableJob("Shopee_Chat", lambda t: reports.accepted(reports.shopee_chat_daily(t.sheet_rows))),
         TableJob("Shopee_Key_Metrics", lambda t: reports.accepted(reports.shopee_daily_metrics(t.sheet_rows))),
@@ -177,7 +181,8 @@ def load_period(
 
     ``periods`` are ``yyyy-MM-01`` strings; without them, every month that a raw file
     is named for.  The audit is also written to ``Load_Audit``, with the error of each
-    table that failed as a whole.  ``out_root`` is ``report_tables`` in the shared work
+    table that failed as a whole, and ``Counts``, what was counted while a table was
+    written (chats whose reply time did not parse).  ``out_root`` is ``report_tables`` in the shared work
     folder unless given."""
     t = Tables(spark, root)
     contracts = load_contracts(read_table(spark, root, "table_contracts"))
@@ -198,8 +203,14 @@ def load_period(
             if job.period_col:
                 # Reaches the scans as a filter on the file name where the job allows it.
                 rows = rows.where(_period_of(rows, job.period_col).isin(months))
+            # Counted by the tasks that write the rows, without a second pass.
+            observed = Observation(job.table)
+            if job.counts:
+                rows = rows.observe(observed, *[F.count_if(F.expr(condition)).alias(name) for name, condition in job.counts])
             df = _checked(rows, contract)
-            audit = _audit(grid, table_counts(df, contract, job.period_col), job.table, budget).checkpoint(eager=True)
+            counts = json.dumps(observed.get) if job.counts else None
+            audit = _audit(grid, table_counts(df, contract, job.period_col), job.table, budget)
+            audit = audit.withColumn("Counts", F.lit(counts).cast("string")).checkpoint(eager=True)
             if job.period_col:
                 _write_loaded(df, audit, job.period_col, f"{out_root}/{job.table}")
             else:
@@ -209,6 +220,7 @@ def load_period(
             audit = grid.select(
                 F.lit(job.table).alias("Table_Name"), "Shop_ID", "_period", nothing.alias("Read"),
                 nothing.alias("Loaded"), nothing.alias("Rejected"), F.lit(FAILED).alias("Status"), F.lit(str(error)).alias("Error"),
+                F.lit(None).cast("string").alias("Counts"),
             )
         audits.append(audit)
     out = audits[0]

@@ -3,6 +3,7 @@ round trip, a batch counterpart or held-out accuracy."""
 
 from __future__ import annotations
 
+import json
 import tempfile
 
 import pytest
@@ -113,6 +114,9 @@ def test_load_period_rerun_replaces_only_that_period(spark, small):
     audit = {(r.Table_Name, r._period.isoformat()): r for r in first.collect()}
     march = audit[("Shopee_Order", "2024-03-01")]
     assert march.Status == "loaded" and march.Loaded == march.Read - march.Rejected
+    details = spark.read.parquet(f"{out}/Shopee_Details_Chat")
+    counts = spark.read.parquet(f"{out}/Load_Audit").where("Table_Name = 'Shopee_Details_Chat'").select("Counts").distinct().collect()
+    assert [json.loads(r.Counts) for r in counts] == [{"Unparsed_Replies": details.where("Reply_Minutes is null").count()}]
     table = f"{out}/Shopee_Order"
     before = spark.read.parquet(table).groupBy("_period").count().collect()
     monthly.load_period(spark, medium, periods=["2024-04-01"], out_root=out)

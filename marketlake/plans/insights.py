@@ -336,3 +336,35 @@ def ads_spend_vs_sales_job(spark: SparkSession, root: str) -> DataFrame:
     fees = staged.shopee_ads_fees(read_table(spark, root, "staged_lines"), read_table(spark, root, "table_contracts"))
     sales = S.cross_channel_daily_sales(S.all_lines(spark, root, ("Shopee",), S.SOLD_COLUMNS))
     return ads_spend_vs_sales(fees, sales)
+
+
+# ---------------------------------------------------------------- storefronts compared
+
+SCORECARD_MEASURES = {"Visitors": "bigint", "Buyers": "bigint", "Orders": "bigint", "Sales": "double"}
+
+
+def marketplace_scorecard(sheet_rows: DataFrame) -> DataFrame:
+    """Daily visitors, buyers, orders and sales of every storefront, with ratios on one scale.
+
+    Each report's own rates differ in scale and definition, so all ratios are computed anew."""
+    def storefront(report: DataFrame, channel: Column, buyers: str, sold: str) -> DataFrame:
+        return report.where("Date is not null").select(
+            "Shop_ID", channel.alias("Channel"), "Date", "Visitors", F.col(buyers).alias("Buyers"), "Orders", F.col(sold).alias("Sales"))
+
+    rows = storefront(R.accepted(R.shopee_daily_metrics(sheet_rows)), F.lit("Shopee"), "Num_of_buyers", "Sales").unionByName(
+        storefront(R.accepted(R.lazada_daily_metrics(sheet_rows)), F.col("Storefront"), "Buyers", "Revenue")).unionByName(
+        storefront(R.tiktok_daily_metrics(sheet_rows), F.lit("TikTok"), "Buyers", "GMV"))
+    days = rows.groupBy("Shop_ID", "Channel", "Date").agg(*[F.sum(m).cast(t).alias(m) for m, t in SCORECARD_MEASURES.items()])
+
+    def ratio(part: Column, whole: Column) -> Column:
+        return F.when(whole != 0, part.cast("double") / whole)
+
+    shop_day = F.sum("Sales").over(Window.partitionBy("Shop_ID", "Date"))
+    return days.withColumns({
+        "Conversion_Rate": ratio(F.col("Orders"), F.col("Visitors")), "Sales_Per_Order": ratio(F.col("Sales"), F.col("Orders")),
+        "Sales_Share": ratio(F.col("Sales"), shop_day),
+    })
+
+
+def marketplace_scorecard_job(spark: SparkSession, root: str) -> DataFrame:
+    return marketplace_scorecard(read_table(spark, root, "sheet_rows"))

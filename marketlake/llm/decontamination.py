@@ -19,7 +19,7 @@ from marketlake.llm.common import corpus_table
 
 WINDOW = 13
 #: Benchmark text held by an executor at once; a larger benchmark is scanned in several blocks.
-BLOCK_BYTES = 64 << 20
+BLOCK_BYTES = 32 << 20
 HITS = "_decontamination_hits"
 HIT_TYPE = "spans array<struct<first: int, last: int>>, items array<string>, n_words bigint, rest string"
 
@@ -33,48 +33,71 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 class WindowSet:
-    """Word windows of benchmark items by length, for exact lookups."""
+    """Hashes of the word windows of benchmark items, sorted by length, for exact lookups.
+
+    A window is kept as its hash, its place among all benchmark words and its item: some 20 bytes.
+    A hash that is found counts only if the words at its place are the same."""
 
     def __init__(self, items: list[tuple[str | None, str | None]]):
         self.ids: dict[bytes, int] = {}
-        self.windows: dict[int, dict[bytes, set[str]]] = {}
-        for item, text in items:
-            words = words_of(text)
-            size = min(WINDOW, len(words))
-            numbers = np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words], np.int32)
-            for i in range(len(words) - size + 1 if size else 0):
-                found = self.windows.setdefault(size, {}).setdefault(numbers[i : i + size].tobytes(), set())
-                if item is not None:
-                    found.add(item)
-        #: First and last word of the windows of each length, to look at few places only.
-        self.ends = {
-            size: np.unique([self._ends(*np.frombuffer(w, np.int32)[[0, -1]]) for w in windows])
-            for size, windows in self.windows.items()
-        }
+        self.items = [item for item, _ in items]
+        texts = [np.array([self.ids.setdefault(w, len(self.ids) + 1) for w in words_of(text)], np.int32) for _, text in items]
+        self.words = np.concatenate([*texts, np.zeros(0, np.int32)])
+        sizes = np.array([len(t) for t in texts], np.int64)
+        firsts = np.cumsum(sizes) - sizes
+        #: Window length -> hashes, places and items of its windows.
+        self.windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+        for size in np.unique(np.minimum(sizes, WINDOW)).tolist():
+            if not size:
+                continue
+            of_size = np.flatnonzero(np.minimum(sizes, WINDOW) == size)
+            counts = sizes[of_size] - size + 1
+            item = np.repeat(of_size, counts).astype(np.int32)
+            place = np.arange(counts.sum()) + np.repeat(firsts[of_size] - np.cumsum(counts) + counts, counts)
+            found = self._hashes(self.words, place, size)
+            order = np.lexsort((item, found))
+            found, place, item = found[order], place[order], item[order]
+            # A window that an item repeats is kept once, unless another shares its hash.
+            new = np.ones(len(found), bool)
+            new[1:] = (found[1:] != found[:-1]) | (item[1:] != item[:-1]) | ~self._same(self.words, place[1:], place[:-1], size)
+            self.windows[size] = found[new], place[new], item[new]
 
     @staticmethod
-    def _ends(first, last):
-        return np.int64(first) << 32 | np.int64(last)
+    def _hashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+        found = np.zeros(len(starts), np.uint64)
+        for i in range(size):
+            found = (found ^ words[starts + i].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+            found ^= found >> np.uint64(29)
+        return found
+
+    def _same(self, words: np.ndarray, starts: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+        same = np.ones(len(starts), bool)
+        for i in range(size):
+            same &= words[starts + i] == self.words[places + i]
+        return same
 
     def find(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word ranges (last excluded) covered by windows, merged, and the items they are of."""
         numbers = np.fromiter(map(self.ids.get, words, repeat(0)), np.int32, len(words))
         known = np.concatenate(([0], np.cumsum(numbers != 0)))
         spans, items = [], set()
-        for size, windows in self.windows.items():
+        for size, (hashes, places, of_item) in self.windows.items():
             if len(words) < size:
                 continue
             starts = np.flatnonzero(known[size:] - known[:-size] == size)
-            if not len(starts):
+            wanted = self._hashes(numbers, starts, size)
+            first = np.searchsorted(hashes, wanted)
+            hit = np.flatnonzero(hashes[first.clip(max=len(hashes) - 1)] == wanted)
+            if not len(hit):
                 continue
-            ends = numbers[starts].astype(np.int64) << 32 | numbers[starts + size - 1]
-            at = np.searchsorted(self.ends[size], ends).clip(max=len(self.ends[size]) - 1)
-            for i in starts[self.ends[size][at] == ends].tolist():
-                found = windows.get(numbers[i : i + size].tobytes())
-                if found is not None:
-                    spans.append((i, i + size))
-                    items |= found
-        return merged(spans), items
+            starts, first = starts[hit], first[hit]
+            counts = np.searchsorted(hashes, wanted[hit], "right") - first
+            at = np.arange(counts.sum()) + np.repeat(first - np.cumsum(counts) + counts, counts)
+            starts = np.repeat(starts, counts)
+            same = self._same(numbers, starts, places[at], size)
+            spans += [(i, i + size) for i in np.unique(starts[same]).tolist()]
+            items.update(self.items[i] for i in np.unique(of_item[at[same]]).tolist())
+        return merged(spans), items - {None}
 
 
 def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

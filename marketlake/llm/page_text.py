@@ -159,9 +159,11 @@ def host_templates(pages: DataFrame) -> DataFrame:
     size are grouped without bringing their pages together."""
     def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            rows = []
             for host, page, html in batch.itertuples(index=False):
-                found = pd.DataFrame(page_tokens(html), columns=["token", "element", "n", "chars", "heads"])
-                yield found.assign(host=host, page=page, page_chars=found["chars"][0])
+                found = list(page_tokens(html))
+                rows += [(host, page, *token, found[0][3]) for token in found]
+            yield pd.DataFrame(rows, columns=["host", "page", "token", "element", "n", "chars", "heads", "page_chars"])
 
     counted = pages.select("host", "page", "html").mapInPandas(tokens, TOKEN_TYPE)
     vectors = stored(counted.groupBy("host", "token", "element").agg(

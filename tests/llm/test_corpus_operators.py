@@ -156,6 +156,30 @@ def test_values_survive_packing():
         assert token_files.unpacked(control, data, count).tolist() == values[:count].tolist()
 
 
+class Heard:
+    """A tokenizer that notes what it is asked for."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, []
+
+    def encode(self, text, **options):
+        return self.tokenizer.encode(text, **options)
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += texts
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_words_are_encoded_once_whatever_punctuation_follows():
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder = token_files.TextEncoder(open(file, encoding="utf-8").read())
+    encoder.tokenizer = heard = Heard(encoder.tokenizer)
+    texts = ["lantern. lantern, x", "lantern!? lantern lantern;", "don't. dogs'! it's, é. ...a... <|endoftext|>. a<|endoftext|>, _. x_. ²!", ""]
+    for _ in range(2):
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [encoder.plain(text) for text in texts]
+    assert " ".join(heard.texts).count("lantern") == 1
+
+
 def test_token_files_give_back_the_tokenizer_ids(spark, docs, tmp_path):
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     token_files.write_token_files(docs, str(tmp_path / "ids"), file, end_id=2)

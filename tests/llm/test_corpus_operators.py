@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marketlake.llm import (
@@ -240,3 +242,17 @@ def test_toxic_words_are_found_with_other_endings_and_spacing():
 def test_checksums_are_of_the_ids(spark, docs):
     rows = sharding.shard_digest(docs.filter("doc_id = 3")).collect()
     assert {r.text_crc32 for r in rows} == {zlib.crc32(TEXTS[3].encode())}
+
+
+def test_repeated_spans_hash_texts_in_little_memory():
+    texts = [sentence(seed, 20_000) for seed in range(80)]
+    rows = pd.DataFrame({"doc": range(80), "code": 0, "text": texts})
+    assert sum(map(len, texts)) > 8 << 20
+    tracemalloc.start()
+    try:
+        found = sum(len(runs) for runs in repeated_spans._runs(iter([rows])))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > 100_000
+    assert peak < 200 << 20

@@ -78,3 +78,21 @@ def test_listings_of_rare_words_match(spark):
         ("S", "Shopee", "A1", "zyqqa wuvvo"), ("S", "TikTok", "B1", "Wuvvo zyqqa"), ("S", "TikTok", "B2", "other thing"),
     ], "Shop_ID string, Channel string, SKU string, Product_Name string")
     assert [(r.SKU_A, r.SKU_B) for r in models.cross_channel_product_match(lines).collect()] == [("A1", "B1")]
+
+
+def test_return_scores_read_features_that_are_joined_once(spark):
+    # Made-up order lines; SKU B is often returned.
+    names = ["source_file", "order_creation_date", "returned_quantity", "sku", "parent_sku", "username", "order_status", "shipping_option",
+             "deal_price", "original_price", "quantity", "total_amount", "seller_voucher", "voucher_code", "bundle_deal_indicator"]
+    rows = [
+        (i, "f", f"2024-{'03' if i < 60 else '11'}-05 10:00", "1" if i % 2 and i % 10 else "0", "B" if i % 2 else "A", None, f"u{i % 7}",
+         "Completed", "Post", "5", "10", "1", "5", "0", None, "N")
+        for i in range(80)
+    ]
+    lines = spark.createDataFrame([*rows, rows[70]], "row_no bigint, " + ", ".join(f"{name} string" for name in names))
+    scored = models.return_risk_model(lines)
+    scores = {r._row: r.Score for r in scored.collect()}
+    assert scored.count() == 20 and set(scores) == set(range(60, 80))
+    assert min(scores[i] for i in range(61, 80, 2)) > max(scores[i] for i in range(60, 80, 2))
+    plan = scored._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Join" not in plan

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.functions.cells import date_quarantined
+from marketlake.load import monthly
 from marketlake.load.monthly import FAILED, LOADED, NO_INPUT, _write_loaded
 from marketlake.load.staged import parsed
-from marketlake.plans import insights, models
+from marketlake.operators.frames import Typed, typed_select
+from marketlake.plans import insights, models, shopee
 from marketlake.streaming.jobs import incremental_load
 
 
@@ -96,3 +98,36 @@ def test_return_scores_read_features_that_are_joined_once(spark):
     assert min(scores[i] for i in range(61, 80, 2)) > max(scores[i] for i in range(60, 80, 2))
     plan = scored._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Join" not in plan
+
+
+def _order_lines(spark, folder) -> None:
+    """Made-up order lines of March and April, each with a quantity that is no number."""
+    names = [c.lower() for c in shopee.SHOPEE_ORDER_COLUMNS if c != "Created_Date" and not c.startswith("_")]
+    schema = ", ".join(f"{name} string" for name in [*names, "order_creation_date", "source_file"]) + ", row_no bigint"
+    held = {"shop_id": "S", "username": "u", "quantity": "two", "order_creation_date": "2024-03-02 10:00"}
+    rows = [
+        (*[{**held, "order_id": month}.get(name) for name in names], held["order_creation_date"], f"Shopee_Order_{month}2024_S.xlsx", 1)
+        for month in ("Mar", "Apr")
+    ]
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/shop_order_lines.parquet")
+
+
+def test_chats_join_the_order_rows_that_were_written_for_the_order_table(spark, tmp_path, monkeypatch):
+    _order_lines(spark, tmp_path)
+    chat = ("u", "S", "Shopee_Chat_Mar2024_S.xlsx", 1, "hello", "0:01:00", "2-3-2024 9:00")  # made up
+    names = ("sender", "shop_id", "source_file", "row_no", "responded_message", "response_time", "responded_timestamp")
+    spark.createDataFrame([chat], list(names)).write.parquet(f"{tmp_path}/chat_replies.parquet")
+    typed, calls = shopee.shopee_orders, []
+    monkeypatch.setattr(shopee, "shopee_orders", lambda lines: calls.append(1) or typed(lines))
+    run = monthly.Run(spark, str(tmp_path), [dt.date(2024, 3, 1)])
+    assert [r.Order_ID for r in run.report("Shopee_Order").collect()] == ["Mar"]
+    assert [(r.Sender, r.Order_ID) for r in run.report("Shopee_Details_Chat").collect()] == [("u", "Mar")]
+    assert len(calls) == 1
+
+
+def test_cells_are_parsed_once_for_values_and_errors(spark):
+    rows = spark.createDataFrame([("a",), (None,)], "x string")
+    typed = typed_select(rows, [Typed("X", "x", "custom", fn=lambda c: F.nullif(F.upper(c), F.lit("A")))])
+    assert sorted((r.X, r._errors) for r in typed.collect()) == [(None, ""), (None, "X")]
+    once = typed_select(rows, [Typed("X", "x", "custom", fn=F.upper)])
+    assert once._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 1

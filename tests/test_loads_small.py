@@ -131,3 +131,18 @@ def test_cells_are_parsed_once_for_values_and_errors(spark):
     assert sorted((r.X, r._errors) for r in typed.collect()) == [(None, ""), (None, "X")]
     once = typed_select(rows, [Typed("X", "x", "custom", fn=F.upper)])
     assert once._jdf.queryExecution().optimizedPlan().toString().count("upper(") == 1
+
+
+def test_rejects_of_chosen_months_leave_other_months_unread(spark, tmp_path, monkeypatch):
+    _order_lines(spark, tmp_path)
+    contract = [("Shopee_Order", 1, 1, "Order_ID", "STRING", "REQUIRED"), ("Shopee_Order", 1, 2, "Quantity", "INTEGER", "NULLABLE")]
+    spark.createDataFrame(contract, "table_name string, table_no int, position int, column_name string, data_type string, mode string").write.parquet(
+        f"{tmp_path}/table_contracts.parquet")
+    for name in ("unit_orders", "tiktok_order_lines", "return_requests", "chat_replies", "sheet_rows"):
+        spark.createDataFrame([], "shop_id string, source_file string").write.parquet(f"{tmp_path}/{name}.parquet")
+    jobs, stored, written = monthly.report_jobs()[:1], monthly.stored, []
+    monkeypatch.setattr(monthly, "report_jobs", lambda: jobs)
+    monkeypatch.setattr(monthly, "stored", lambda df, name: written.append(df.count()) or stored(df, name))
+    rejects = monthly.load_period_rejects(spark, str(tmp_path), periods=["2024-03-01"]).collect()
+    assert [(r._file, r._row, r.Failed_Columns) for r in rejects] == [("Shopee_Order_Mar2024_S.xlsx", 1, ["Quantity"])]
+    assert written == [1]
